@@ -1,0 +1,21 @@
+"""Join helpers: size-checked broadcast and interval joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count a side may have before it is broadcast explicitly.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking its row count.
+
+    Beyond the limit the side is returned unchanged and the join falls back to
+    a shuffle join (adaptive execution may still convert it at run time when
+    the measured size is small). Use for configuration and catalog tables,
+    whose count is cheap to take.
+    """
+    n = df.limit(limit + 1).count()
+    return F.broadcast(df) if n <= limit else df
