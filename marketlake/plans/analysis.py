@@ -109,3 +109,92 @@ def pair_average(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
     """Truncated mean of every n consecutive values per key."""
     prepare(spark)
     return ticks.pair_average(ticks.parse_kv_lines(read_table(spark, data_dir, "kv_lines")), n)
+
+
+# Reference SQL (DuckDB) for the login analytics, over ``login_events`` as a
+# view. Users are trimmed, lower-cased names; days are UTC+8 calendar dates.
+_USER_DAYS_CTE = """
+WITH d AS (
+  SELECT DISTINCT lower(trim(usr)) AS uid,
+         CAST(make_timestamp(epoch_us(login_time) + 28800000000) AS DATE) AS day
+  FROM login_events
+), runs AS (
+  SELECT uid, min(day) AS start_date, max(day) AS end_date, count(*) AS continuous_days
+  FROM (SELECT uid, day, day - CAST(row_number() OVER (PARTITION BY uid ORDER BY day) AS INTEGER) AS grp FROM d)
+  GROUP BY uid, grp
+)
+"""
+
+USER_DAYS_SQL = _USER_DAYS_CTE + "SELECT uid, day FROM d"
+
+LOGIN_STREAKS_SQL = _USER_DAYS_CTE + "SELECT uid, start_date, end_date, continuous_days FROM runs"
+
+MAX_LOGIN_STREAK_SQL = _USER_DAYS_CTE + "SELECT uid, max(continuous_days) AS continuous_days FROM runs GROUP BY uid"
+
+LONG_STREAKS_SQL = _USER_DAYS_CTE + (
+    "SELECT uid, start_date, end_date, continuous_days AS days FROM runs WHERE continuous_days >= 7")
+
+LONG_STREAK_USERS_SQL = _USER_DAYS_CTE + (
+    "SELECT uid, max(continuous_days) AS max_days FROM runs GROUP BY uid HAVING max(continuous_days) >= 7")
+
+STREAK_START_USERS_SQL = _USER_DAYS_CTE + """
+SELECT DISTINCT a.uid FROM d a
+WHERE (SELECT count(*) FROM d b WHERE b.uid = a.uid AND b.day BETWEEN a.day AND a.day + 6) = 7
+"""
+
+ACTIVITY_PAIRS_SQL = _USER_DAYS_CTE + """
+SELECT a.uid, a.day AS base_day, b.day AS later_day, CAST(b.day - a.day AS INTEGER) AS gap
+FROM d a JOIN d b ON a.uid = b.uid AND b.day >= a.day AND b.day <= a.day + 30
+"""
+
+RETENTION_COUNTS_SQL = _USER_DAYS_CTE + """
+SELECT a.day AS base_day, count(DISTINCT a.uid) AS user_count,
+  count(DISTINCT CASE WHEN b.day = a.day + 1 THEN a.uid END) AS remain1,
+  count(DISTINCT CASE WHEN b.day = a.day + 2 THEN a.uid END) AS remain2,
+  count(DISTINCT CASE WHEN b.day = a.day + 3 THEN a.uid END) AS remain3,
+  count(DISTINCT CASE WHEN b.day = a.day + 4 THEN a.uid END) AS remain4,
+  count(DISTINCT CASE WHEN b.day = a.day + 5 THEN a.uid END) AS remain5,
+  count(DISTINCT CASE WHEN b.day = a.day + 6 THEN a.uid END) AS remain6,
+  count(DISTINCT CASE WHEN b.day = a.day + 7 THEN a.uid END) AS remain7,
+  count(DISTINCT CASE WHEN b.day = a.day + 15 THEN a.uid END) AS remain15,
+  count(DISTINCT CASE WHEN b.day = a.day + 30 THEN a.uid END) AS remain30
+FROM d a LEFT JOIN d b ON a.uid = b.uid AND b.day > a.day
+GROUP BY a.day
+"""
+
+ACTIVE_USERS_SQL = _USER_DAYS_CTE + """
+SELECT u.uid, CAST(ag.age AS INTEGER) AS age
+FROM (SELECT DISTINCT a.uid FROM d a JOIN d b ON a.uid = b.uid AND b.day = a.day + 1) u
+LEFT JOIN (
+  SELECT uid, age FROM (
+    SELECT lower(trim(usr)) AS uid, age,
+           row_number() OVER (PARTITION BY lower(trim(usr)) ORDER BY login_time DESC, login_id DESC) AS rn
+    FROM login_events WHERE age IS NOT NULL) WHERE rn = 1
+) ag ON u.uid = ag.uid
+"""
+
+LOCALIZE_TIMESTAMPS_SQL = """
+SELECT login_id, strftime(make_timestamp(epoch_us(login_time) + 28800000000), '%Y-%m-%d %H:%M:%S') AS local_time
+FROM login_events
+"""
+
+ORDER_TICK_STATS_SQL = """
+SELECT to_timestamp((createTime // 5000) * 5) AS window_start, to_timestamp((createTime // 5000) * 5 + 5) AS window_end,
+       userId, count(*) AS totalCount, max(money) AS maxMoney, min(money) AS minMoney
+FROM order_ticks GROUP BY createTime // 5000, userId
+"""
+
+PAIR_AVERAGE_SQL = """
+WITH p AS (
+  SELECT line_no, CAST(trim(split_part(line, ',', 1)) AS BIGINT) AS key,
+         CAST(trim(split_part(line, ',', 2)) AS BIGINT) AS value
+  FROM kv_lines
+  WHERE len(string_split(line, ',')) = 2
+    AND regexp_full_match(split_part(line, ',', 1), '\\s*[+-]?[0-9]+\\s*')
+    AND regexp_full_match(split_part(line, ',', 2), '\\s*[+-]?[0-9]+\\s*')
+), r AS (
+  SELECT key, value, (row_number() OVER (PARTITION BY key ORDER BY line_no) - 1) // 2 + 1 AS group_no FROM p
+)
+SELECT key, CAST(group_no AS INTEGER) AS group_no, CAST(trunc(sum(value) / 2) AS BIGINT) AS avg
+FROM r GROUP BY key, group_no HAVING count(*) = 2
+"""

@@ -57,3 +57,16 @@ def dim_activity(spark: SparkSession, data_dir: str, dt: str = "2024-03-03", out
     path = out_dir or sinks.job_folder(spark, "dim_activity")
     sinks.write_raw_and_decoded(catalog, "activity_rule", decoded, path, dt)
     return spark.read.orc(f"{path}/decoded").filter(f"dt = date'{dt}'").select(*decoded.columns)
+
+
+# Reference SQL (DuckDB) for the calendar over ``holiday_days`` as a view.
+DIM_DATE_SQL = """
+SELECT strftime(d, '%Y-%m-%d') AS date_id, CAST(weekofyear(d) AS VARCHAR) AS week_id,
+       CAST(isodow(d) AS VARCHAR) AS week_day, CAST(day(d) AS VARCHAR) AS day, CAST(month(d) AS VARCHAR) AS month,
+       CAST(quarter(d) AS VARCHAR) AS quarter, CAST(year(d) AS VARCHAR) AS year,
+       CASE WHEN isodow(d) <= 5 AND h.holiday_id IS NULL THEN '1' ELSE '0' END AS is_workday,
+       CAST(h.holiday_id AS VARCHAR) AS holiday_id
+FROM (SELECT CAST(range AS DATE) AS d FROM range(DATE '2023-01-01', DATE '2026-01-01', INTERVAL 1 DAY)) t
+LEFT JOIN (SELECT holiday_date, min(holiday_id) AS holiday_id FROM holiday_days GROUP BY holiday_date) h
+  ON h.holiday_date = t.d
+"""
