@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is exactly one JSON object, nothing before or after it.
 
-    ``json_object_keys`` alone accepts trailing text such as an extra closing
-    brace; wrapping the text in brackets and requiring a one-element array
-    rejects it.
+    Spark's JSON readers accept trailing text such as an extra closing brace.
+    Wrapping the text in brackets and requiring a one-element array rejects
+    it in one parse; a leading ``{`` makes that element an object.
     """
     one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.coalesce(one_value & F.json_object_keys(text).isNotNull(), F.lit(False))
+    return F.coalesce(text.rlike(r"^\s*\{") & one_value, F.lit(False))
 
 
 def json_map_text(value: str, path: str) -> Column:

@@ -8,18 +8,18 @@ from marketlake.operators.logs import repair_new_visitor
 from marketlake.session import prepare
 from marketlake.sources.changes import parse_changes
 from marketlake.sources.logs import parse_log_lines
-from marketlake.sources.tables import read_table
+from marketlake.sources.tables import read_table, spread
 
 
 def log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed behaviour log with the repaired new-visitor flag."""
     prepare(spark)
-    return repair_new_visitor(parse_log_lines(read_table(spark, data_dir, "log_lines")))
+    return repair_new_visitor(parse_log_lines(spread(read_table(spark, data_dir, "log_lines"))))
 
 
 def db_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
-    return parse_changes(read_table(spark, data_dir, "db_changes"), "db")
+    return parse_changes(spread(read_table(spark, data_dir, "db_changes")), "db")
 
 
 def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
