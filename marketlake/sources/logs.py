@@ -30,23 +30,23 @@ LOG_SCHEMA = (
 COMMON_FIELDS = ["ar", "ba", "ch", "md", "mid", "os", "uid", "vc"]
 
 
-def parse_log_lines(lines: DataFrame) -> DataFrame:
+def parse_log_lines(lines: DataFrame, passthrough: tuple[str, ...] = ("recv_ts",)) -> DataFrame:
     """Flatten raw log lines into typed columns plus a ``valid`` flag.
 
-    Keeps ``log_offset``, ``recv_ts`` and ``value``. For dirty lines every
-    parsed column is null.
+    Keeps ``log_offset``, ``value`` and the ``passthrough`` columns. For
+    dirty lines every parsed column is null.
     """
     valid = is_json_object(F.col("value"))
     doc = F.when(valid, F.from_json("value", LOG_SCHEMA))
     return lines.select(
         "log_offset",
-        "recv_ts",
+        *passthrough,
         "value",
         valid.alias("valid"),
         doc.alias("doc"),
     ).select(
         "log_offset",
-        "recv_ts",
+        *passthrough,
         "value",
         "valid",
         *[F.col(f"doc.common.{c}").alias(c) for c in COMMON_FIELDS],
