@@ -168,3 +168,59 @@ def upsert_dimensions(routed: DataFrame) -> DataFrame:
 def cdc_current(changes: DataFrame) -> DataFrame:
     """Current state of every business table from its change log (``id`` as text)."""
     return current_rows(changes)
+
+
+def dimension_cells(routed: DataFrame) -> DataFrame:
+    """Routed dimension rows as per-column cells and per-key deletes, each with its change order."""
+    dims = routed.filter(F.col("sink_type") == "hbase")
+    pk_col = F.when(F.coalesce(F.length("sink_pk"), F.lit(0)) > 0, F.col("sink_pk")).otherwise(F.lit("id"))
+    dims = dims.withColumn("pk", F.element_at("data", pk_col)).filter(F.col("pk").isNotNull())
+    dims = dims.withColumn("ord", change_order())
+    cells = dims.filter(F.col("type") != "delete").select(
+        "sink_table", "pk", "ord", F.explode("data").alias("k", "v"))
+    deletes = dims.filter(F.col("type") == "delete").select("sink_table", "pk", "ord", F.lit(None).cast("string").alias("k"),
+                                                             F.lit(None).cast("string").alias("v"))
+    return cells.unionByName(deletes)
+
+
+def merge_cells(cells: DataFrame) -> DataFrame:
+    """Latest value per (table, key, column) plus the latest delete per key."""
+    live = cells.filter(F.col("k").isNotNull()).groupBy("sink_table", "pk", "k").agg(
+        F.max_by("v", "ord").alias("v"), F.max("ord").alias("ord"))
+    dels = cells.filter(F.col("k").isNull()).groupBy("sink_table", "pk").agg(F.max("ord").alias("ord")).select(
+        "sink_table", "pk", "ord", F.lit(None).cast("string").alias("k"), F.lit(None).cast("string").alias("v"))
+    return live.select("sink_table", "pk", "ord", "k", "v").unionByName(dels)
+
+
+def dimension_view(cells: DataFrame) -> DataFrame:
+    """Current dimension rows from merged cells: cells newer than the key's last delete."""
+    dels = cells.filter(F.col("k").isNull()).select("sink_table", "pk", F.col("ord").alias("_del"))
+    live = cells.filter(F.col("k").isNotNull()).join(dels, ["sink_table", "pk"], "left").filter(
+        F.col("_del").isNull() | (F.col("ord") > F.col("_del")))
+    return live.groupBy("sink_table", "pk").agg(F.map_from_entries(F.collect_list(F.struct("k", "v"))).alias("data"))
+
+
+def write_dimension_version(spark, routed: DataFrame, path: str, batch_id: int) -> None:
+    """Merge a batch's dimension rows into the previous version and write version ``batch_id``.
+
+    Versions live in ``path/version=<n>``; the newest complete version is
+    current. Rewriting a batch's version after a restart gives the same cells.
+    """
+    previous = latest_dimension_version(spark, path, below=batch_id)
+    new_cells = dimension_cells(routed)
+    merged = merge_cells(new_cells if previous is None else previous.unionByName(new_cells))
+    merged.write.mode("overwrite").parquet(f"{path}/version={batch_id}")
+
+
+def latest_dimension_version(spark, path: str, below: int | None = None) -> DataFrame | None:
+    """Cells of the newest version under ``path`` (optionally older than ``below``)."""
+    try:
+        table = spark.read.parquet(path)
+    except Exception:
+        return None
+    versions = [r[0] for r in table.select("version").distinct().collect()]
+    if below is not None:
+        versions = [v for v in versions if v < below]
+    if not versions:
+        return None
+    return table.filter(F.col("version") == max(versions)).drop("version")

@@ -89,10 +89,13 @@ def product_page_measures(repaired: DataFrame) -> DataFrame:
     """Clicks (``good_detail`` pages) and impressions (displays of ``sku_id`` items)."""
     pages = page_rows(repaired).filter(F.col("ts").isNotNull())
     clicks = pages.filter(F.col("page_id") == "good_detail").select(
-        F.expr("try_cast(item as bigint)").alias("sku_id"), F.col("ts").alias("ms"), F.lit(1).alias("click_ct")
+        F.expr("try_cast(item as bigint)").alias("sku_id"), F.col("ts").alias("ms"), F.lit(1).alias("click_ct"),
+        *_carry(pages),
     )
-    shown = pages.select("ts", F.explode("displays").alias("_d")).filter(F.col("_d.item_type") == "sku_id").select(
-        F.expr("try_cast(_d.item as bigint)").alias("sku_id"), F.col("ts").alias("ms"), F.lit(1).alias("display_ct")
+    shown = pages.select("ts", *_carry(pages), F.explode("displays").alias("_d")).filter(
+        F.col("_d.item_type") == "sku_id").select(
+        F.expr("try_cast(_d.item as bigint)").alias("sku_id"), F.col("ts").alias("ms"), F.lit(1).alias("display_ct"),
+        *_carry(pages),
     )
     return union_measures(clicks, shown)
 
@@ -101,6 +104,11 @@ def _ms(c: str) -> Column:
     return F.unix_millis(F.col(c)).alias("ms")
 
 
+def _carry(df: DataFrame) -> list[Column]:
+    """A watermarked ``event_time`` column travels with streaming measures."""
+    return [F.col("event_time")] if "event_time" in df.columns else []
+
+
 def product_fact_measures(favors: DataFrame | None = None, carts: DataFrame | None = None,
                           refunds: DataFrame | None = None, comments: DataFrame | None = None,
                           wide: DataFrame | None = None, payments_wide: DataFrame | None = None) -> DataFrame:
@@ -110,22 +118,24 @@ def product_fact_measures(favors: DataFrame | None = None, carts: DataFrame | No
     """
     parts = []
     if favors is not None:
-        parts.append(favors.select("sku_id", _ms("create_time"), F.lit(1).alias("favor_ct")))
+        parts.append(favors.select("sku_id", _ms("create_time"), F.lit(1).alias("favor_ct"), *_carry(favors)))
     if carts is not None:
-        parts.append(carts.select("sku_id", _ms("create_time"), F.lit(1).alias("cart_ct")))
+        parts.append(carts.select("sku_id", _ms("create_time"), F.lit(1).alias("cart_ct"), *_carry(carts)))
     if refunds is not None:
         parts.append(refunds.select("sku_id", _ms("create_time"), F.col("refund_amount"),
-                                    F.col("order_id").alias("_order_r")))
+                                    F.col("order_id").alias("_order_r"), *_carry(refunds)))
     if comments is not None:
         parts.append(comments.select("sku_id", _ms("create_time"), F.lit(1).alias("comment_ct"),
-                                     F.when(F.col("appraise") == "1201", 1).otherwise(0).alias("good_comment_ct")))
+                                     F.when(F.col("appraise") == "1201", 1).otherwise(0).alias("good_comment_ct"),
+                                     *_carry(comments)))
     if wide is not None:
         parts.append(wide.select("sku_id", _ms("create_time"), F.col("sku_num").alias("order_sku_num"),
-                                 F.col("split_total_amount").alias("order_amount"), F.col("order_id").alias("_order_o")))
+                                 F.col("split_total_amount").alias("order_amount"), F.col("order_id").alias("_order_o"),
+                                 *_carry(wide)))
     if payments_wide is not None:
         parts.append(payments_wide.select("sku_id", _ms("callback_time"),
                                           F.col("split_total_amount").alias("payment_amount"),
-                                          F.col("order_id").alias("_order_p")))
+                                          F.col("order_id").alias("_order_p"), *_carry(payments_wide)))
     return union_measures(*parts)
 
 
