@@ -231,3 +231,129 @@ def cdc_current_tables(data_dir):
         elif c["type"] == "delete":
             state.pop(key, None)
     return [(t, i, d) for (t, i), d in state.items()]
+
+
+def dec(v):
+    import decimal
+    if v is None:
+        return None
+    try:
+        return decimal.Decimal(str(v)).quantize(decimal.Decimal("0.01"))
+    except decimal.InvalidOperation:
+        return None
+
+
+def local_time(text):
+    if not isinstance(text, str):
+        return None
+    try:
+        t = datetime.datetime.strptime(text.strip(), "%Y-%m-%d %H:%M:%S")
+    except ValueError:
+        return None
+    return t.replace(tzinfo=ZONE).astimezone(datetime.timezone.utc).replace(tzinfo=None)
+
+
+def facts_of(data_dir, table):
+    first = {}
+    for c in changes(data_dir, "db_changes", "db"):
+        if c["table"] == table and c["type"] == "insert" and c["data"].get("id") is not None:
+            key = c["data"]["id"]
+            if key not in first or c["offset"] < first[key]["offset"]:
+                first[key] = c
+    return [c["data"] for c in first.values()]
+
+
+def typed_orders(data_dir):
+    out = []
+    for d in facts_of(data_dir, "order_info"):
+        ct = local_time(d.get("create_time"))
+        local = ct.replace(tzinfo=datetime.timezone.utc).astimezone(ZONE) if ct else None
+        out.append((to_long(d.get("id")), to_long(d.get("province_id")), d.get("order_status"), to_long(d.get("user_id")),
+                    dec(d.get("total_amount")), dec(d.get("activity_reduce_amount")), dec(d.get("coupon_reduce_amount")),
+                    dec(d.get("original_total_amount")), dec(d.get("feight_fee")), local_time(d.get("expire_time")), ct,
+                    local_time(d.get("operate_time")), local.strftime("%Y-%m-%d") if local else None,
+                    local.strftime("%H") if local else None,
+                    int(ct.replace(tzinfo=datetime.timezone.utc).timestamp() * 1000) if ct else None))
+    return out
+
+
+def current(data_dir, name, table, feed="x"):
+    rows = [c for c in changes(data_dir, name, feed) if c["table"] == table and c["data"].get("id") is not None]
+    rows.sort(key=lambda c: (c["ts"] if c["ts"] is not None else -1, c["offset"]))
+    state = {}
+    for c in rows:
+        if c["type"] in ("insert", "bootstrap-insert", "update"):
+            state[c["data"]["id"]] = c["data"]
+        elif c["type"] == "delete":
+            state.pop(c["data"]["id"], None)
+    return {to_long(k): v for k, v in state.items() if to_long(k) is not None}
+
+
+def order_wide(data_dir, as_of=datetime.date(2024, 3, 4)):
+    orders = {to_long(d.get("id")): d for d in facts_of(data_dir, "order_info")}
+    users = current(data_dir, "db_changes", "user_info")
+    prov = current(data_dir, "catalog_changes", "base_province")
+    sku = current(data_dir, "catalog_changes", "sku_info")
+    spu = current(data_dir, "catalog_changes", "spu_info")
+    c3 = current(data_dir, "catalog_changes", "base_category3")
+    tm = current(data_dir, "catalog_changes", "base_trademark")
+    out = []
+    for d in facts_of(data_dir, "order_detail"):
+        o = orders.get(to_long(d.get("order_id")))
+        if o is None:
+            continue
+        ot, dt = local_time(o.get("create_time")), local_time(d.get("create_time"))
+        if ot is None or dt is None or abs((dt - ot).total_seconds()) > 5:
+            continue
+        u = users.get(to_long(o.get("user_id")), {})
+        age = None
+        if u.get("birthday"):
+            try:
+                age = (as_of - datetime.date.fromisoformat(u["birthday"])).days // 365
+            except ValueError:
+                age = None
+        p = prov.get(to_long(o.get("province_id")), {})
+        s = sku.get(to_long(d.get("sku_id")))
+        spu_id = to_long(s.get("spu_id")) if s else None
+        c3_id = to_long(s.get("category3_id")) if s else None
+        tm_id = to_long(s.get("tm_id")) if s else None
+        out.append((to_long(d.get("id")), to_long(d.get("order_id")), to_long(o.get("user_id")),
+                    to_long(o.get("province_id")), o.get("order_status"), ot, to_long(d.get("sku_id")),
+                    to_long(d.get("sku_num")), dec(d.get("order_price")), dec(d.get("split_total_amount")),
+                    dec(d.get("split_activity_amount")), dec(d.get("split_coupon_amount")), dec(o.get("total_amount")),
+                    dec(o.get("feight_fee")), u.get("gender"), age, p.get("name"), p.get("area_code"),
+                    p.get("iso_code"), p.get("iso_3166_2"), s.get("sku_name") if s else d.get("sku_name"), spu_id,
+                    spu.get(spu_id, {}).get("spu_name"), c3_id, c3.get(c3_id, {}).get("name"), tm_id,
+                    tm.get(tm_id, {}).get("tm_name")))
+    return out
+
+
+def _fmt(ms):
+    return datetime.datetime.fromtimestamp(ms / 1000, ZONE).strftime("%Y-%m-%d %H:%M:%S")
+
+
+def visitor_stats(data_dir):
+    rows, _ = log_rows(data_dir)
+    acc = {}
+
+    def add(ts, keys, **m):
+        w = ts // 10000 * 10000
+        k = (w, *keys)
+        cur = acc.setdefault(k, {"uv_ct": 0, "pv_ct": 0, "sv_ct": 0, "uj_ct": 0, "dur_sum": 0})
+        for name, v in m.items():
+            cur[name] += v
+
+    for r in rows:
+        if not r["start"] and r["page"] is not None and r["ts"] is not None:
+            dur = r["page"].get("during_time")
+            try:
+                dur = int(float(dur)) if dur is not None else 0
+            except ValueError:
+                dur = 0
+            add(r["ts"], (r["vc"], r["ch"], r["ar"], r["is_new"]), pv_ct=1, dur_sum=dur, sv_ct=1 if is_entry(r) else 0)
+    for m, d, off, ts, pid, is_new, ar, ch, vc in unique_visits(data_dir):
+        add(ts, (vc, ch, ar, is_new), uv_ct=1)
+    for off, mid, ts, pid, is_new, ar, ch, vc in bounces(data_dir):
+        add(ts, (vc, ch, ar, is_new), uj_ct=1)
+    return [(_fmt(w), _fmt(w + 10000), vc, ch, ar, nw, m["uv_ct"], m["pv_ct"], m["sv_ct"], m["uj_ct"], m["dur_sum"], 0)
+            for (w, vc, ch, ar, nw), m in acc.items()]

@@ -54,3 +54,21 @@ def test_dim_tables_upsert(spark, data_root, folder):
 def test_cdc_current_tables(spark, data_root, folder):
     d = f"{data_root}/{folder}"
     assert rows_of(warehouse.cdc_current_tables(spark, d)) == _sorted(bruteforce.cdc_current_tables(d))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_typed_orders(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    assert rows_of(warehouse.typed_orders(spark, d)) == _sorted(bruteforce.typed_orders(d))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_order_wide_job(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    assert rows_of(warehouse.order_wide_job(spark, d)) == _sorted(bruteforce.order_wide(d))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_visitor_stats_job(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    assert rows_of(summaries.visitor_stats_job(spark, d)) == _sorted(bruteforce.visitor_stats(d))
