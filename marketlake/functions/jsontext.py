@@ -37,3 +37,16 @@ def json_map_text(value: str, path: str) -> Column:
 
 def _with_point(v: Column) -> Column:
     return F.when(v.contains("."), v).otherwise(F.concat(v, F.lit(".0")))
+
+
+def json_map_text_of(text: str) -> Column:
+    """A JSON object held in column ``text`` as ``map<string,string>`` (see ``json_map_text``).
+
+    Null unless the text is an object; values follow the same rules.
+    """
+    parsed = F.from_json(F.col(text), "map<string,string>")
+    exact = F.expr(f"cast(try_parse_json(`{text}`) as map<string,string>)")
+    return F.when(F.col(text).rlike(r"^\s*\{"), F.transform_values(
+        parsed,
+        lambda k, v: F.when(v.rlike("^-?[0-9.]+E[-+]?[0-9]+$"), _with_point(exact[k])).otherwise(v),
+    ))

@@ -11,10 +11,15 @@ from marketlake.sources.logs import parse_log_lines
 from marketlake.sources.tables import read_table, spread
 
 
+def parsed_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed behaviour log as received (for jobs that do not use the new-visitor flag)."""
+    prepare(spark)
+    return parse_log_lines(spread(read_table(spark, data_dir, "log_lines")))
+
+
 def log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed behaviour log with the repaired new-visitor flag."""
-    prepare(spark)
-    return repair_new_visitor(parse_log_lines(spread(read_table(spark, data_dir, "log_lines"))))
+    return repair_new_visitor(parsed_logs(spark, data_dir))
 
 
 def db_changes(spark: SparkSession, data_dir: str) -> DataFrame:

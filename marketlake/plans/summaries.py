@@ -25,11 +25,12 @@ def visitor_stats_daily(spark: SparkSession, data_dir: str, version_ts: int = 0)
 def _product_measures(spark: SparkSession, data_dir: str, as_of: str) -> tuple[DataFrame, dict]:
     db = inputs.db_changes(spark, data_dir)
     catalog = inputs.catalog_changes(spark, data_dir)
-    wide = orders.order_wide(db, catalog, as_of)
+    # Wide rows feed both the order measures and the payment join: write them once.
+    wide = orders.order_wide(db, catalog, as_of).checkpoint()
     pay = orders.payment_wide(orders.typed_payments(db), wide)
     facts = {t: orders.typed_simple_facts(db, t) for t in ["favor_info", "cart_info", "order_refund_info", "comment_info"]}
     m = stats.union_measures(
-        stats.product_page_measures(inputs.log_rows(spark, data_dir)),
+        stats.product_page_measures(inputs.parsed_logs(spark, data_dir)),
         stats.product_fact_measures(facts["favor_info"], facts["cart_info"], facts["order_refund_info"],
                                     facts["comment_info"], wide, pay),
     )
@@ -62,7 +63,7 @@ def province_stats_daily(spark: SparkSession, data_dir: str, version_ts: int = 0
 
 
 def keyword_occurrences(spark: SparkSession, data_dir: str, log_filter=None) -> DataFrame:
-    rows = inputs.log_rows(spark, data_dir)
+    rows = inputs.parsed_logs(spark, data_dir)
     if log_filter is not None:
         rows = rows.filter(log_filter)
     return keywords.keyword_rows(keywords.search_texts(rows), read_table(spark, data_dir, "seg_dict"))

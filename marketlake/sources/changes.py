@@ -10,32 +10,37 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.jsontext import is_json_object, json_map_text
+from marketlake.functions.jsontext import is_json_object, json_map_text_of
 
 ENVELOPE_SCHEMA = "struct<database: string, table: string, type: string, ts: string>"
 ROW_TYPES = ["insert", "bootstrap-insert", "update"]
 
 
 def parse_changes(raw: DataFrame, feed: str, offset_col: str = "change_offset") -> DataFrame:
-    """Typed envelope columns plus ``valid`` for every received change message."""
-    is_obj = is_json_object(F.col("value"))
-    env = F.when(is_obj, F.from_json("value", ENVELOPE_SCHEMA))
-    data = F.when(is_obj, json_map_text("value", "data"))
-    out = raw.select(
+    """Typed envelope columns plus ``valid`` for every received change message.
+
+    ``json_tuple`` reads the envelope fields in one pass per message (a
+    generator, so the optimizer cannot copy the parse into every later
+    reference); the payload object is then parsed from its own, smaller text.
+    Jobs select a table first, so the strict object check and the payload
+    map are evaluated only for rows that pass such filters. Envelope fields
+    of invalid messages are not meaningful: use ``valid``.
+    """
+    env = raw.select(
         F.lit(feed).alias("feed"),
         F.col(offset_col).alias("change_offset"),
         "recv_ts",
-        env.alias("_env"),
-        data.alias("data"),
-    ).select(
-        "feed",
-        "change_offset",
-        "recv_ts",
-        F.col("_env.database").alias("database"),
-        F.col("_env.table").alias("table"),
-        F.col("_env.type").alias("type"),
-        F.expr("try_cast(_env.ts as bigint)").alias("ts"),
-        "data",
+        "value",
+        F.json_tuple("value", "database", "table", "type", "ts", "data").alias(
+            "database", "table", "type", "_ts", "_data"),
+    )
+    data = F.when(is_json_object(F.col("value")), json_map_text_of("_data"))
+    # A one-element inline is a generator too: the payload map is built once
+    # per row even though several later expressions use it.
+    out = env.select(
+        "feed", "change_offset", "recv_ts", "database", "table", "type",
+        F.expr("try_cast(_ts as bigint)").alias("ts"),
+        F.inline(F.array(F.struct(data.alias("data")))),
     )
     valid = (
         F.col("table").isNotNull()
@@ -53,7 +58,7 @@ def valid_changes(changes: DataFrame) -> DataFrame:
 def facts(changes: DataFrame, table: str) -> DataFrame:
     """Insert changes of ``table``, each ``data.id`` once (lowest offset wins)."""
     rows = changes.filter(
-        F.col("valid") & (F.col("table") == table) & (F.col("type") == "insert")
+        (F.col("table") == table) & (F.col("type") == "insert") & F.col("valid")
     ).withColumn("_id", F.col("data")["id"])
     first = rows.filter(F.col("_id").isNotNull()).groupBy("_id").agg(
         F.min_by(F.struct("change_offset", "ts", "recv_ts", "data"), F.col("change_offset")).alias("_f")
@@ -78,9 +83,8 @@ def current_rows(changes: DataFrame, table: str | None = None, before_ts: int |
     ``before_ts`` (epoch seconds, exclusive) restricts to earlier changes.
     Output: ``source_table``, ``id`` (text), ``data``.
     """
-    rows = changes.filter(F.col("valid") & F.col("type").isin(*ROW_TYPES, "delete"))
-    if table is not None:
-        rows = rows.filter(F.col("table") == table)
+    rows = changes if table is None else changes.filter(F.col("table") == table)
+    rows = rows.filter(F.col("type").isin(*ROW_TYPES, "delete") & F.col("valid"))
     if before_ts is not None:
         rows = rows.filter(F.col("ts") < F.lit(before_ts))
     rows = rows.withColumn("_id", F.col("data")[key]).filter(F.col("_id").isNotNull())

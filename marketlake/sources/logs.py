@@ -12,55 +12,71 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.jsontext import is_json_object
 
-# Declared schema of a log value. Scalars are read as text and cast, so a
-# number sent as text still parses; ``start`` keeps its raw JSON text so that
-# an empty object ``{}`` is told apart from JSON null.
-LOG_SCHEMA = (
-    "struct<"
-    "common: struct<ar: string, ba: string, ch: string, is_new: string, md: string,"
-    " mid: string, os: string, uid: string, vc: string>,"
-    " start: string,"
-    " page: struct<page_id: string, last_page_id: string, item: string, item_type: string,"
-    " during_time: string, source_type: string>,"
-    " displays: array<struct<display_type: string, item: string, item_type: string,"
-    " order: string, pos_id: string>>,"
-    " ts: string>"
+# Declared schemas of the parts of a log value. Scalars are read as text and
+# cast, so a number sent as text still parses.
+COMMON_SCHEMA = (
+    "struct<ar: string, ba: string, ch: string, is_new: string, md: string,"
+    " mid: string, os: string, uid: string, vc: string>"
+)
+PAGE_SCHEMA = (
+    "struct<page_id: string, last_page_id: string, item: string, item_type: string,"
+    " during_time: string, source_type: string>"
+)
+DISPLAYS_SCHEMA = (
+    "array<struct<display_type: string, item: string, item_type: string, order: string, pos_id: string>>"
 )
 
 COMMON_FIELDS = ["ar", "ba", "ch", "md", "mid", "os", "uid", "vc"]
+_OBJECT_TEXT = r"^\s*\{"
+
+
+def _is_object(col: str):
+    return F.col(col).rlike(_OBJECT_TEXT)
 
 
 def parse_log_lines(lines: DataFrame, passthrough: tuple[str, ...] = ("recv_ts",)) -> DataFrame:
     """Flatten raw log lines into typed columns plus a ``valid`` flag.
 
     Keeps ``log_offset``, ``value`` and the ``passthrough`` columns. For
-    dirty lines every parsed column is null.
+    dirty lines every parsed column is null. ``json_tuple`` splits each line
+    into its top-level parts in one pass, and the parts are parsed inside a
+    one-element ``inline``: both are generators, so the optimizer evaluates
+    every parse once per line instead of once per referenced field.
+    ``start`` keeps its raw text, so an empty object ``{}`` is told apart
+    from JSON null.
     """
+    parts = lines.select(
+        "log_offset", *passthrough, "value",
+        F.json_tuple("value", "common", "start", "page", "displays", "ts").alias(
+            "_common", "_start", "_page", "_displays", "_ts"),
+    )
     valid = is_json_object(F.col("value"))
-    doc = F.when(valid, F.from_json("value", LOG_SCHEMA))
-    return lines.select(
-        "log_offset",
-        *passthrough,
-        "value",
+    doc = F.struct(
         valid.alias("valid"),
-        doc.alias("doc"),
-    ).select(
+        F.when(valid & _is_object("_common"), F.from_json("_common", COMMON_SCHEMA)).alias("common"),
+        (valid & F.col("_start").isNotNull()).alias("has_start"),
+        F.when(valid & _is_object("_page"), F.from_json("_page", PAGE_SCHEMA)).alias("page"),
+        F.when(valid, F.from_json("_displays", DISPLAYS_SCHEMA)).alias("displays"),
+        F.when(valid, F.expr("try_cast(_ts as bigint)")).alias("ts"),
+    )
+    parsed = parts.select("log_offset", *passthrough, "value", F.inline(F.array(doc)))
+    return parsed.select(
         "log_offset",
         *passthrough,
         "value",
         "valid",
-        *[F.col(f"doc.common.{c}").alias(c) for c in COMMON_FIELDS],
-        F.col("doc.common.is_new").alias("is_new"),
-        F.col("doc.start").isNotNull().alias("has_start"),
-        F.col("doc.page").isNotNull().alias("has_page"),
-        F.col("doc.page.page_id").alias("page_id"),
-        F.col("doc.page.last_page_id").alias("last_page_id"),
-        F.col("doc.page.item").alias("item"),
-        F.col("doc.page.item_type").alias("item_type"),
-        F.col("doc.page.during_time").alias("during_time_text"),
-        F.col("doc.page.source_type").alias("source_type"),
-        F.col("doc.displays").alias("displays"),
-        F.expr("try_cast(doc.ts as bigint)").alias("ts"),
+        *[F.col(f"common.{c}").alias(c) for c in COMMON_FIELDS],
+        F.col("common.is_new").alias("is_new"),
+        "has_start",
+        F.col("page").isNotNull().alias("has_page"),
+        F.col("page.page_id").alias("page_id"),
+        F.col("page.last_page_id").alias("last_page_id"),
+        F.col("page.item").alias("item"),
+        F.col("page.item_type").alias("item_type"),
+        F.col("page.during_time").alias("during_time_text"),
+        F.col("page.source_type").alias("source_type"),
+        "displays",
+        "ts",
     )
 
 
