@@ -224,3 +224,23 @@ def latest_dimension_version(spark, path: str, below: int | None = None) -> Data
     if not versions:
         return None
     return table.filter(F.col("version") == max(versions)).drop("version")
+
+
+def write_dimension_tables(spark, dims: DataFrame, rules: DataFrame, path: str, version: int) -> list[str]:
+    """Write each dimension table as ``path/<sink_table>/version=<version>``, creating it if absent.
+
+    Columns are the rule's ``sink_columns`` as strings (names trimmed, values
+    looked up by the exact listed key) plus ``pk``. The rule list is a small
+    configuration table, so it is read to the driver to plan one write per
+    dimension table; rows never leave the executors. The newest complete
+    version of a table is the current one.
+    """
+    targets = rules.filter(F.col("sink_type") == "hbase").select("sink_table", "sink_columns").distinct().collect()
+    written = []
+    for row in targets:
+        cols = [c for c in (row["sink_columns"] or "").split(",") if c.strip()]
+        table = dims.filter(F.col("sink_table") == row["sink_table"]).select(
+            "pk", *[F.col("data")[c].cast("string").alias(c.strip()) for c in cols])
+        table.write.mode("overwrite").parquet(f"{path}/{row['sink_table']}/version={version}")
+        written.append(row["sink_table"])
+    return written

@@ -35,3 +35,11 @@ def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     return read_table(spark, data_dir, "rule_changes")
+
+
+def parse_all_changes(spark: SparkSession, data_dir: str, keep_value: bool = False) -> DataFrame:
+    """Business and catalog change feeds parsed into one table (``feed`` tells them apart)."""
+    prepare(spark)
+    db = parse_changes(spread(read_table(spark, data_dir, "db_changes")), "db", keep_value=keep_value)
+    cat = parse_changes(read_table(spark, data_dir, "catalog_changes"), "catalog", keep_value=keep_value)
+    return db.unionByName(cat)

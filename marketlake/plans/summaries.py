@@ -7,14 +7,22 @@ from pyspark.sql import functions as F
 
 from marketlake.operators import keywords, orders, stats
 from marketlake.plans import inputs
+from marketlake.sources import sinks
 from marketlake.sources.tables import read_table
 
 DAY = None
 
 
-def visitor_stats_job(spark: SparkSession, data_dir: str, version_ts: int = 0) -> DataFrame:
-    """Ten-second visitor statistics by version, channel, area and new flag."""
-    return stats.visitor_stats(inputs.log_rows(spark, data_dir), stats.TEN_SECONDS, version_ts)
+def _stats_table(df: DataFrame, spark: SparkSession, name: str, keys: list[str], out_dir: str | None) -> DataFrame:
+    """Append to the day-partitioned stats table and read back the latest version per key."""
+    path = out_dir or sinks.job_folder(spark, name)
+    return sinks.publish_stats(df, path, keys)
+
+
+def visitor_stats_job(spark: SparkSession, data_dir: str, version_ts: int = 0, out_dir: str | None = None) -> DataFrame:
+    """Ten-second visitor statistics by version, channel, area and new flag, in the stats table."""
+    rows = stats.visitor_stats(inputs.log_rows(spark, data_dir), stats.TEN_SECONDS, version_ts)
+    return _stats_table(rows, spark, "visitor_stats", ["stt", *stats.VISITOR_KEYS], out_dir)
 
 
 def visitor_stats_daily(spark: SparkSession, data_dir: str, version_ts: int = 0) -> DataFrame:
@@ -37,10 +45,12 @@ def _product_measures(spark: SparkSession, data_dir: str, as_of: str) -> tuple[D
     return m, orders.catalog_dimensions(catalog, db)
 
 
-def product_stats_job(spark: SparkSession, data_dir: str, version_ts: int = 0, as_of: str = "2024-03-04") -> DataFrame:
-    """Ten-second product statistics per sku with names."""
+def product_stats_job(spark: SparkSession, data_dir: str, version_ts: int = 0, as_of: str = "2024-03-04",
+                      out_dir: str | None = None) -> DataFrame:
+    """Ten-second product statistics per sku with names, in the stats table."""
     m, dims = _product_measures(spark, data_dir, as_of)
-    return stats.enrich_product_stats(stats.product_stats(m, stats.TEN_SECONDS), dims, version_ts)
+    rows = stats.enrich_product_stats(stats.product_stats(m, stats.TEN_SECONDS), dims, version_ts)
+    return _stats_table(rows, spark, "product_stats", ["stt", "sku_id"], out_dir)
 
 
 def product_stats_daily(spark: SparkSession, data_dir: str, version_ts: int = 0, as_of: str = "2024-03-04") -> DataFrame:
@@ -50,10 +60,12 @@ def product_stats_daily(spark: SparkSession, data_dir: str, version_ts: int = 0,
     return out.drop("sku_price", "spu_id", "spu_name", "tm_id", "category3_id")
 
 
-def province_stats_job(spark: SparkSession, data_dir: str, version_ts: int = 0, as_of: str = "2024-03-04") -> DataFrame:
-    """Ten-second order count and amount per province."""
+def province_stats_job(spark: SparkSession, data_dir: str, version_ts: int = 0, as_of: str = "2024-03-04",
+                       out_dir: str | None = None) -> DataFrame:
+    """Ten-second order count and amount per province, in the stats table."""
     wide = orders.order_wide(inputs.db_changes(spark, data_dir), inputs.catalog_changes(spark, data_dir), as_of)
-    return stats.province_stats(wide, stats.TEN_SECONDS, version_ts)
+    rows = stats.province_stats(wide, stats.TEN_SECONDS, version_ts)
+    return _stats_table(rows, spark, "province_stats", ["stt", "province_id"], out_dir)
 
 
 def province_stats_daily(spark: SparkSession, data_dir: str, version_ts: int = 0, as_of: str = "2024-03-04") -> DataFrame:
@@ -74,14 +86,16 @@ def extract_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyword_occurrences(spark, data_dir).select("log_offset", "token_pos", "keyword")
 
 
-def keyword_stats_job(spark: SparkSession, data_dir: str, version_ts: int = 0) -> DataFrame:
-    """Ten-second search keyword counts."""
-    return stats.keyword_stats(keyword_occurrences(spark, data_dir), stats.TEN_SECONDS, version_ts)
+def keyword_stats_job(spark: SparkSession, data_dir: str, version_ts: int = 0, out_dir: str | None = None) -> DataFrame:
+    """Ten-second search keyword counts, in the stats table."""
+    rows = stats.keyword_stats(keyword_occurrences(spark, data_dir), stats.TEN_SECONDS, version_ts)
+    return _stats_table(rows, spark, "keyword_stats", ["stt", "keyword", "source"], out_dir)
 
 
 def top_keywords(spark: SparkSession, data_dir: str, date: int = 20240301, k: int = 5) -> DataFrame:
     """The day's top keywords by source-weighted count."""
-    return stats.top_keywords(keyword_stats_job(spark, data_dir), date, k)
+    rows = stats.keyword_stats(keyword_occurrences(spark, data_dir), stats.TEN_SECONDS)
+    return stats.top_keywords(rows, date, k)
 
 
 def daily_gmv(spark: SparkSession, data_dir: str, date: int = 20240301, as_of: str = "2024-03-04") -> DataFrame:

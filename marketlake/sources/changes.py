@@ -16,7 +16,7 @@ ENVELOPE_SCHEMA = "struct<database: string, table: string, type: string, ts: str
 ROW_TYPES = ["insert", "bootstrap-insert", "update"]
 
 
-def parse_changes(raw: DataFrame, feed: str, offset_col: str = "change_offset") -> DataFrame:
+def parse_changes(raw: DataFrame, feed: str, offset_col: str = "change_offset", keep_value: bool = False) -> DataFrame:
     """Typed envelope columns plus ``valid`` for every received change message.
 
     ``json_tuple`` reads the envelope fields in one pass per message (a
@@ -38,7 +38,7 @@ def parse_changes(raw: DataFrame, feed: str, offset_col: str = "change_offset")
     # A one-element inline is a generator too: the payload map is built once
     # per row even though several later expressions use it.
     out = env.select(
-        "feed", "change_offset", "recv_ts", "database", "table", "type",
+        "feed", "change_offset", "recv_ts", *(["value"] if keep_value else []), "database", "table", "type",
         F.expr("try_cast(_ts as bigint)").alias("ts"),
         F.inline(F.array(F.struct(data.alias("data")))),
     )

@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from marketlake.operators.stats import latest_versions
 from marketlake.session import run_folder
@@ -57,3 +58,26 @@ def compact_stats(spark: SparkSession, path: str, keys: list[str], dt: str | Non
     latest_versions(table, keys + ["dt"]).write.mode("overwrite").partitionBy("dt").parquet(staged)
     (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy("dt").parquet(path))
+
+
+def publish_table(df: DataFrame, path: str, partition: str | None = None) -> DataFrame:
+    """Write ``df`` as a Parquet table (replacing it) and return the table read back."""
+    writer = df.write.mode("overwrite")
+    if partition:
+        writer = writer.partitionBy(partition)
+    writer.parquet(path)
+    # Read with the written schema so partition values keep their type.
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def publish_json(table: DataFrame, path: str, partition: str | None = None) -> None:
+    """Publish an already written table as JSON lines to a topic folder."""
+    write_json_topic(table, path, partition)
+
+
+def publish_stats(df: DataFrame, path: str, keys: list[str]) -> DataFrame:
+    """Append summary rows to a day-partitioned stats table and read back the latest version per key."""
+    append_stats(df, path)
+    written = StructType(list(df.schema.fields) + [StructField("dt", DateType())])
+    table = df.sparkSession.read.schema(written).parquet(path)
+    return latest_versions(table, keys).drop("dt").select(*df.columns)
