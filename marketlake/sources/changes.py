@@ -102,3 +102,29 @@ def field(name: str, cast: str | None = None, source: str = "data") -> Column:
     if cast is None:
         return col.alias(name)
     return F.expr(f"try_cast({source}['{name}'] as {cast})").alias(name)
+
+
+def read_cdc(snapshot: DataFrame, changes: DataFrame, database: str, table: str,
+             databases: list[str] | None = None, tables: list[str] | None = None) -> DataFrame:
+    """An initial snapshot followed by captured changes, in the parsed change format.
+
+    Snapshot rows become ``bootstrap-insert`` changes ordered before every
+    captured change; both are restricted to the listed databases and
+    ``database.table`` names.
+    """
+    snap = snapshot.select(
+        F.lit("snapshot").alias("feed"),
+        (F.monotonically_increasing_id() - F.lit(1 << 62)).alias("change_offset"),
+        F.lit(None).cast("timestamp").alias("recv_ts"),
+        F.lit(database).alias("database"),
+        F.lit(table).alias("table"),
+        F.lit("bootstrap-insert").alias("type"),
+        F.lit(0).cast("long").alias("ts"),
+        F.create_map(*[x for c in snapshot.columns for x in (F.lit(c), F.col(c).cast("string"))]).alias("data"),
+    ).withColumn("valid", F.lit(True))
+    out = snap.unionByName(changes.select(*snap.columns))
+    if databases is not None:
+        out = out.filter(F.col("database").isin(*databases))
+    if tables is not None:
+        out = out.filter(F.concat_ws(".", "database", "table").isin(*tables))
+    return out

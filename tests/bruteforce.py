@@ -357,3 +357,133 @@ def visitor_stats(data_dir):
         add(ts, (vc, ch, ar, is_new), uj_ct=1)
     return [(_fmt(w), _fmt(w + 10000), vc, ch, ar, nw, m["uv_ct"], m["pv_ct"], m["sv_ct"], m["uj_ct"], m["dur_sum"], 0)
             for (w, vc, ch, ar, nw), m in acc.items()]
+
+
+def payment_wide(data_dir):
+    wide = order_wide(data_dir)
+    by_order = {}
+    for w in wide:
+        by_order.setdefault(w[1], []).append(w)
+    out = []
+    for p in facts_of(data_dir, "payment_info"):
+        cb = local_time(p.get("callback_time"))
+        if cb is None:
+            continue
+        for w in by_order.get(to_long(p.get("order_id")), []):
+            if cb - datetime.timedelta(minutes=30) <= w[5] <= cb:
+                out.append({"order_id": to_long(p.get("order_id")), "sku_id": w[6], "amount": w[9], "time": cb})
+    return out
+
+
+def _ms(t):
+    return int(t.replace(tzinfo=datetime.timezone.utc).timestamp() * 1000)
+
+
+def product_stats(data_dir):
+    import decimal
+    rows, _ = log_rows(data_dir)
+    acc = {}
+    zero = decimal.Decimal("0.00")
+
+    def add(sku, ms, **m):
+        if sku is None or ms is None:
+            return
+        k = (ms // 10000 * 10000, sku)
+        cur = acc.setdefault(k, {"display_ct": 0, "click_ct": 0, "favor_ct": 0, "cart_ct": 0, "order_sku_num": 0,
+                                 "order_amount": zero, "orders": set(), "payment_amount": zero, "paid": set(),
+                                 "refunds": set(), "refund_amount": zero, "comment_ct": 0, "good_comment_ct": 0})
+        for name, v in m.items():
+            if isinstance(cur[name], set):
+                if v is not None:
+                    cur[name].add(v)
+            elif v is not None:
+                cur[name] += v
+
+    for r in rows:
+        if r["start"] or r["ts"] is None:
+            continue
+        page = r["page"] or {}
+        if text_of(page.get("page_id")) == "good_detail":
+            add(to_long(page.get("item")), r["ts"], click_ct=1)
+        for d in r["displays"] or []:
+            if isinstance(d, dict) and text_of(d.get("item_type")) == "sku_id":
+                add(to_long(d.get("item")), r["ts"], display_ct=1)
+    for table, field in [("favor_info", "favor_ct"), ("cart_info", "cart_ct")]:
+        for f in facts_of(data_dir, table):
+            t = local_time(f.get("create_time"))
+            add(to_long(f.get("sku_id")), _ms(t) if t else None, **{field: 1})
+    for f in facts_of(data_dir, "order_refund_info"):
+        t = local_time(f.get("create_time"))
+        add(to_long(f.get("sku_id")), _ms(t) if t else None, refund_amount=dec(f.get("refund_amount")),
+            refunds=to_long(f.get("order_id")))
+    for f in facts_of(data_dir, "comment_info"):
+        t = local_time(f.get("create_time"))
+        add(to_long(f.get("sku_id")), _ms(t) if t else None, comment_ct=1,
+            good_comment_ct=1 if f.get("appraise") == "1201" else 0)
+    for w in order_wide(data_dir):
+        add(w[6], _ms(w[5]), order_sku_num=w[7], order_amount=w[9], orders=w[1])
+    for p in payment_wide(data_dir):
+        add(p["sku_id"], _ms(p["time"]), payment_amount=p["amount"], paid=p["order_id"])
+    sku = current(data_dir, "catalog_changes", "sku_info")
+    spu = current(data_dir, "catalog_changes", "spu_info")
+    c3 = current(data_dir, "catalog_changes", "base_category3")
+    tm = current(data_dir, "catalog_changes", "base_trademark")
+    out = []
+    for (w, sku_id), m in acc.items():
+        s = sku.get(sku_id, {})
+        spu_id, tm_id, c3_id = to_long(s.get("spu_id")), to_long(s.get("tm_id")), to_long(s.get("category3_id"))
+        out.append((_fmt(w), _fmt(w + 10000), sku_id, s.get("sku_name"), dec(s.get("price")), spu_id,
+                    spu.get(spu_id, {}).get("spu_name"), tm_id, tm.get(tm_id, {}).get("tm_name"), c3_id,
+                    c3.get(c3_id, {}).get("name"), m["display_ct"], m["click_ct"], m["favor_ct"], m["cart_ct"],
+                    m["order_sku_num"], m["order_amount"], len(m["orders"]), m["payment_amount"], len(m["paid"]),
+                    len(m["refunds"]), m["refund_amount"], m["comment_ct"], m["good_comment_ct"], 0))
+    return out
+
+
+def cumulative(data_dir, step_ms=300_000):
+    import decimal
+    acc = {}
+    for r in load(data_dir, "maker_events"):
+        ms = int(r["ts1"].timestamp() * 1000)
+        day = (ms + 8 * 3600_000) // 86_400_000 * 86_400_000 - 8 * 3600_000
+        key = (day, r["manufacturer_name"], r["event_id"], -1 if r["state"] is None else r["state"])
+        step = (ms - day) // step_ms + 1
+        acc.setdefault(key, {}).setdefault(step, []).append(r["agg"])
+    out = []
+    for (day, name, ev, st), steps in acc.items():
+        total = None
+        for k in range(min(steps), 86_400_000 // step_ms + 1):
+            for a in steps.get(k, []):
+                if a is not None:
+                    total = (total or decimal.Decimal(0)) + a
+            out.append((datetime.datetime.fromtimestamp(day / 1000, datetime.timezone.utc).replace(tzinfo=None),
+                        datetime.datetime.fromtimestamp((day + k * step_ms) / 1000, datetime.timezone.utc).replace(tzinfo=None),
+                        name, ev, st, None if total is None else str(total.quantize(decimal.Decimal("0.01")))))
+    return out
+
+
+def late_arrivals(data_dir, delay=3000):
+    inputs = {}
+    rows, _ = log_rows(data_dir)
+    inputs["log"] = [(r["log_offset"], r["ts"]) for r in rows if r["ts"] is not None]
+    for table in ["order_info", "order_detail"]:
+        first = {}
+        for c in changes(data_dir, "db_changes", "db"):
+            if c["table"] == table and c["type"] == "insert" and c["data"].get("id") is not None:
+                if c["data"]["id"] not in first or c["offset"] < first[c["data"]["id"]][0]:
+                    first[c["data"]["id"]] = (c["offset"], c["data"])
+        inputs[table] = [(o, _ms(local_time(d.get("create_time")))) for o, d in first.values()
+                         if local_time(d.get("create_time")) is not None]
+    acc = {}
+    for name, evs in inputs.items():
+        top = None
+        for off, ms in sorted(evs):
+            hour = datetime.datetime.fromtimestamp(ms / 1000, ZONE).strftime("%Y-%m-%d %H")
+            cur = acc.setdefault((name, hour), [0, 0, None])
+            cur[0] += 1
+            if top is not None and ms < top - delay:
+                cur[1] += 1
+                short = top - delay - ms
+                cur[2] = short if cur[2] is None else max(cur[2], short)
+            top = ms if top is None else max(top, ms)
+    return [(n, h, a, b, c) for (n, h), (a, b, c) in acc.items()]

@@ -72,3 +72,23 @@ def test_order_wide_job(spark, data_root, folder):
 def test_visitor_stats_job(spark, data_root, folder):
     d = f"{data_root}/{folder}"
     assert rows_of(summaries.visitor_stats_job(spark, d)) == _sorted(bruteforce.visitor_stats(d))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_product_stats_job(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    assert rows_of(summaries.product_stats_job(spark, d)) == _sorted(bruteforce.product_stats(d))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_cumulative_maker_amounts(spark, data_root, folder):
+    from marketlake.plans import analysis
+    d = f"{data_root}/{folder}"
+    assert rows_of(analysis.cumulative_maker_amounts(spark, d)) == _sorted(bruteforce.cumulative(d))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_late_arrivals(spark, data_root, folder):
+    from marketlake.plans import monitoring
+    d = f"{data_root}/{folder}"
+    assert rows_of(monitoring.late_arrivals(spark, d)) == _sorted(bruteforce.late_arrivals(d))
