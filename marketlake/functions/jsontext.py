@@ -7,14 +7,19 @@ from pyspark.sql import functions as F
 
 
 def is_json_object(text: Column) -> Column:
-    """True when ``text`` is exactly one JSON object, nothing before or after it.
+    """True when ``text`` is exactly one strict JSON object, nothing before or after it.
 
-    Spark's JSON readers accept trailing text such as an extra closing brace.
-    Wrapping the text in brackets and requiring a one-element array rejects
-    it in one parse; a leading ``{`` makes that element an object.
+    Spark's JSON functions accept trailing text (an extra closing brace) and
+    single-quoted names. The Variant parser is strict about quoting, control
+    characters and number forms; wrapping the text in brackets makes trailing
+    text an error, and a one-element array with a leading ``{`` is an object.
     """
-    one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.coalesce(text.rlike(r"^\s*\{") & one_value, F.lit(False))
+    return F.coalesce(text.rlike(r"^\s*\{") & (F.size(_as_array(text)) == 1), F.lit(False))
+
+
+def _as_array(text: Column) -> Column:
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return wrapped.try_cast("array<variant>")
 
 
 def json_map_text(value: str, path: str) -> Column:
