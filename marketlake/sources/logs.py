@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.jsontext import is_json_object
 
 # Declared schemas of the parts of a log value. Scalars are read as text and
 # cast, so a number sent as text still parses.
@@ -27,39 +26,41 @@ DISPLAYS_SCHEMA = (
 )
 
 COMMON_FIELDS = ["ar", "ba", "ch", "md", "mid", "os", "uid", "vc"]
-_OBJECT_TEXT = r"^\s*\{"
-
-
-def _is_object(col: str):
-    return F.col(col).rlike(_OBJECT_TEXT)
 
 
 def parse_log_lines(lines: DataFrame, passthrough: tuple[str, ...] = ("recv_ts",)) -> DataFrame:
     """Flatten raw log lines into typed columns plus a ``valid`` flag.
 
     Keeps ``log_offset``, ``value`` and the ``passthrough`` columns. For
-    dirty lines every parsed column is null. ``json_tuple`` splits each line
-    into its top-level parts in one pass, and the parts are parsed inside a
-    one-element ``inline``: both are generators, so the optimizer evaluates
-    every parse once per line instead of once per referenced field.
-    ``start`` keeps its raw text, so an empty object ``{}`` is told apart
-    from JSON null.
+    dirty lines every parsed column is null. Each line is parsed once, by the
+    strict Variant parser over ``[value]`` (so trailing text is an error), and
+    every field is read from that Variant. The parse sits inside a
+    one-element ``inline`` (a generator), so the optimizer cannot repeat it
+    for each referenced field. ``start`` counts when present and not JSON
+    null, so an empty object ``{}`` is a start.
     """
-    parts = lines.select(
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit("]")))
+    parsed = lines.select(
         "log_offset", *passthrough, "value",
-        F.json_tuple("value", "common", "start", "page", "displays", "ts").alias(
-            "_common", "_start", "_page", "_displays", "_ts"),
+        F.inline(F.array(F.struct(wrapped.alias("_w")))),
+    )
+    one_object = (
+        F.col("value").rlike(r"^\s*\{")
+        & F.col("_w").isNotNull()
+        & F.try_variant_get("_w", "$[1]", "variant").isNull()
     )
-    valid = is_json_object(F.col("value"))
-    doc = F.struct(
+    valid = F.coalesce(one_object, F.lit(False))
+    doc = F.when(valid, F.variant_get("_w", "$[0]", "variant"))
+    start = F.variant_get(doc, "$.start", "variant")
+    fields = F.struct(
         valid.alias("valid"),
-        F.when(valid & _is_object("_common"), F.from_json("_common", COMMON_SCHEMA)).alias("common"),
-        (valid & F.col("_start").isNotNull()).alias("has_start"),
-        F.when(valid & _is_object("_page"), F.from_json("_page", PAGE_SCHEMA)).alias("page"),
-        F.when(valid, F.from_json("_displays", DISPLAYS_SCHEMA)).alias("displays"),
-        F.when(valid, F.expr("try_cast(_ts as bigint)")).alias("ts"),
+        F.try_variant_get(doc, "$.common", COMMON_SCHEMA).alias("common"),
+        F.coalesce(start.isNotNull() & ~F.is_variant_null(start), F.lit(False)).alias("has_start"),
+        F.try_variant_get(doc, "$.page", PAGE_SCHEMA).alias("page"),
+        F.try_variant_get(doc, "$.displays", DISPLAYS_SCHEMA).alias("displays"),
+        F.try_variant_get(doc, "$.ts", "bigint").alias("ts"),
     )
-    parsed = parts.select("log_offset", *passthrough, "value", F.inline(F.array(doc)))
+    parsed = parsed.select("log_offset", *passthrough, "value", F.inline(F.array(fields)))
     return parsed.select(
         "log_offset",
         *passthrough,
