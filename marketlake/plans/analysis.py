@@ -198,3 +198,42 @@ WITH p AS (
 SELECT key, CAST(group_no AS INTEGER) AS group_no, CAST(trunc(sum(value) / 2) AS BIGINT) AS avg
 FROM r GROUP BY key, group_no HAVING count(*) = 2
 """
+
+
+# Reference SQL (DuckDB) for the order analytics over ``db_changes`` as a view:
+# order facts are insert changes of order_info that are strict JSON objects,
+# each id once (lowest offset); create_time is local wall-clock text.
+_ORDER_FACTS_CTE = """
+WITH c AS (
+  SELECT change_offset, value FROM db_changes
+  WHERE CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END
+), f AS (
+  SELECT json_extract(value, '$.data') AS data,
+         row_number() OVER (PARTITION BY json_extract_string(value, '$.data.id') ORDER BY change_offset) AS rn
+  FROM c
+  WHERE json_extract_string(value, '$.table') = 'order_info' AND json_extract_string(value, '$.type') = 'insert'
+    AND json_type(value, '$.data') = 'OBJECT' AND json_extract_string(value, '$.data.id') IS NOT NULL
+), o AS (
+  SELECT TRY_CAST(json_extract_string(data, '$.id') AS BIGINT) AS id,
+         TRY_CAST(json_extract_string(data, '$.user_id') AS BIGINT) AS user_id,
+         TRY_CAST(json_extract_string(data, '$.total_amount') AS DECIMAL(16,2)) AS total_amount,
+         CAST(TRY_STRPTIME(trim(json_extract_string(data, '$.create_time')), '%Y-%m-%d %H:%M:%S') AS DATE) AS order_date
+  FROM f WHERE rn = 1
+), firsts AS (
+  SELECT user_id, min(order_date) AS first_date FROM o WHERE user_id IS NOT NULL GROUP BY user_id
+)
+"""
+
+MONTHLY_ORDER_STATS_SQL = _ORDER_FACTS_CTE + """
+SELECT strftime(order_date, '%Y-%m') AS month, count(DISTINCT id) AS order_count,
+       count(DISTINCT user_id) AS user_count, CAST(coalesce(sum(total_amount), 0) AS DECIMAL(18,2)) AS total_amount
+FROM o WHERE year(order_date) = 2024 GROUP BY 1
+"""
+
+NEW_CUSTOMERS_SQL = _ORDER_FACTS_CTE + """
+SELECT count(*) AS new_customers FROM firsts WHERE strftime(first_date, '%Y-%m') = '2024-03'
+"""
+
+FIRST_ORDER_DATE_SQL = _ORDER_FACTS_CTE + """
+SELECT o.id AS order_id, o.user_id, o.order_date, firsts.first_date FROM o LEFT JOIN firsts USING (user_id)
+"""
