@@ -487,3 +487,76 @@ def late_arrivals(data_dir, delay=3000):
                 cur[2] = short if cur[2] is None else max(cur[2], short)
             top = ms if top is None else max(top, ms)
     return [(n, h, a, b, c) for (n, h), (a, b, c) in acc.items()]
+
+
+def current_text(data_dir, table, key="id", before_ts=None):
+    rows = [c for c in changes(data_dir, "catalog_changes", "catalog")
+            if c["table"] == table and c["data"].get(key) is not None
+            and (before_ts is None or (c["ts"] is not None and c["ts"] < before_ts))]
+    rows.sort(key=lambda c: (c["ts"] if c["ts"] is not None else -1, c["offset"]))
+    state = {}
+    for c in rows:
+        if c["type"] in ("insert", "bootstrap-insert", "update"):
+            state[c["data"][key]] = c["data"]
+        elif c["type"] == "delete":
+            state.pop(c["data"][key], None)
+    return state
+
+
+def dim_province(data_dir):
+    prov, region = current_text(data_dir, "base_province"), current_text(data_dir, "base_region")
+    return [(i, p.get("name"), p.get("area_code"), p.get("iso_code"), p.get("iso_3166_2"), p.get("region_id"),
+             region.get(p.get("region_id"), {}).get("region_name")) for i, p in prov.items()]
+
+
+def plain(v):
+    if v is None:
+        return None
+    text = str(v)
+    if "." in text:
+        text = text.rstrip("0").rstrip(".")
+    return text
+
+
+def dim_coupon(data_dir):
+    dic = current_text(data_dir, "base_dic", key="dic_code")
+    out = []
+    for i, c in current_text(data_dir, "coupon_info").items():
+        t = c.get("coupon_type")
+        ca, ba, bd = dec(c.get("condition_amount")), dec(c.get("benefit_amount")), dec(c.get("benefit_discount"))
+        cn = to_long(c.get("condition_num"))
+        rule = {"3201": f"spend {plain(ca)} save {plain(ba)}" if ca is not None and ba is not None else None,
+                "3202": f"buy {cn} pay {plain(bd)}" if cn is not None and bd is not None else None,
+                "3203": f"save {plain(ba)}" if ba is not None else None}.get(t)
+        out.append((i, c.get("coupon_name"), t, dic.get(t, {}).get("dic_name"), ca, cn, c.get("activity_id"), ba, bd,
+                    rule, c.get("range_type"), dic.get(c.get("range_type"), {}).get("dic_name"),
+                    to_long(c.get("limit_num")), to_long(c.get("taken_count")), c.get("start_time"), c.get("end_time")))
+    return out
+
+
+def dim_user_history(data_dir):
+    per_day = {}
+    for c in changes(data_dir, "db_changes", "db"):
+        if c["table"] != "user_info" or c["type"] not in ("bootstrap-insert", "insert", "update", "delete"):
+            continue
+        uid = c["data"].get("id")
+        if uid is None or c["ts"] is None:
+            continue
+        day = datetime.datetime.fromtimestamp(c["ts"], ZONE).date()
+        key = (uid, day)
+        if key not in per_day or (c["ts"], c["offset"]) > (per_day[key]["ts"], per_day[key]["offset"]):
+            per_day[key] = c
+    by_user = {}
+    for (uid, day), c in per_day.items():
+        by_user.setdefault(uid, []).append((day, c))
+    fields = ["login_name", "nick_name", "name", "phone_num", "email", "user_level", "birthday", "gender",
+              "create_time", "operate_time"]
+    out = []
+    for uid, days in by_user.items():
+        days.sort(key=lambda x: x[0])
+        for i, (day, c) in enumerate(days):
+            if c["type"] == "delete":
+                continue
+            end = days[i + 1][0] - datetime.timedelta(days=1) if i + 1 < len(days) else datetime.date(9999, 12, 31)
+            out.append((uid, *[c["data"].get(f) for f in fields], day, end))
+    return out

@@ -92,3 +92,24 @@ def test_late_arrivals(spark, data_root, folder):
     from marketlake.plans import monitoring
     d = f"{data_root}/{folder}"
     assert rows_of(monitoring.late_arrivals(spark, d)) == _sorted(bruteforce.late_arrivals(d))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_dim_province(spark, data_root, folder):
+    from marketlake.plans import dims
+    d = f"{data_root}/{folder}"
+    assert rows_of(dims.dim_province(spark, d)) == _sorted(bruteforce.dim_province(d))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_dim_coupon(spark, data_root, folder):
+    from marketlake.plans import dims
+    d = f"{data_root}/{folder}"
+    assert rows_of(dims.dim_coupon(spark, d)) == _sorted(bruteforce.dim_coupon(d))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_dim_user_history(spark, data_root, folder):
+    from marketlake.plans import dims
+    d = f"{data_root}/{folder}"
+    assert rows_of(dims.dim_user_history(spark, d)) == _sorted(bruteforce.dim_user_history(d))
