@@ -93,6 +93,13 @@ def first_order_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.first_order_date(_orders(spark, data_dir))
 
 
+def conversion_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily shop funnel: visitors, product-detail visitors, cart adds, orders, buyers, paid orders."""
+    db = inputs.db_changes(spark, data_dir)
+    return sales.daily_funnel(inputs.parsed_logs(spark, data_dir), orders.typed_orders(db),
+                              orders.typed_simple_facts(db, "cart_info"), orders.typed_payments(db))
+
+
 def order_tick_stats(spark: SparkSession, data_dir: str, size_ms: int = 5000) -> DataFrame:
     """Five-second order count and amount range per user."""
     prepare(spark)

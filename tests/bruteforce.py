@@ -560,3 +560,38 @@ def dim_user_history(data_dir):
             end = days[i + 1][0] - datetime.timedelta(days=1) if i + 1 < len(days) else datetime.date(9999, 12, 31)
             out.append((uid, *[c["data"].get(f) for f in fields], day, end))
     return out
+
+
+def daily_funnel(data_dir):
+    rows, _ = log_rows(data_dir)
+    days = {}
+
+    def stage(day):
+        return days.setdefault(day, {"v": set(), "d": set(), "c": 0, "o": set(), "b": set(), "p": set()})
+
+    for r in rows:
+        if not r["start"] and r["page"] is not None and r["mid"] is not None and r["ts"] is not None:
+            s = stage(local_day(r["ts"]))
+            s["v"].add(r["mid"])
+            if text_of(r["page"].get("page_id")) == "good_detail":
+                s["d"].add(r["mid"])
+
+    def day_of(text):
+        t = local_time(text)
+        return None if t is None else t.replace(tzinfo=datetime.timezone.utc).astimezone(ZONE).date()
+
+    for f in facts_of(data_dir, "cart_info"):
+        if day_of(f.get("create_time")):
+            stage(day_of(f.get("create_time")))["c"] += 1
+    for f in facts_of(data_dir, "order_info"):
+        d = day_of(f.get("create_time"))
+        if d:
+            stage(d)["o"].add(to_long(f.get("id")))
+            if to_long(f.get("user_id")) is not None:
+                stage(d)["b"].add(to_long(f.get("user_id")))
+    for f in facts_of(data_dir, "payment_info"):
+        d = day_of(f.get("callback_time"))
+        if d and to_long(f.get("order_id")) is not None:
+            stage(d)["p"].add(to_long(f.get("order_id")))
+    return [(d, len(s["v"]), len(s["d"]), s["c"], len({x for x in s["o"] if x is not None}), len(s["b"]), len(s["p"]))
+            for d, s in days.items()]

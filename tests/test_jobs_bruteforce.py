@@ -113,3 +113,10 @@ def test_dim_user_history(spark, data_root, folder):
     from marketlake.plans import dims
     d = f"{data_root}/{folder}"
     assert rows_of(dims.dim_user_history(spark, d)) == _sorted(bruteforce.dim_user_history(d))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_conversion_funnel_daily(spark, data_root, folder):
+    from marketlake.plans import analysis
+    d = f"{data_root}/{folder}"
+    assert rows_of(analysis.conversion_funnel_daily(spark, d)) == _sorted(bruteforce.daily_funnel(d))
