@@ -8,6 +8,8 @@ to a fact topic, ``hbase`` to a dimension table; any other sink drops it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -100,19 +102,22 @@ def attach_rules(changes: DataFrame, rule_changes: DataFrame) -> DataFrame:
     return joined.withColumn("_rule", in_force).drop("history", "source_table", "operate_type")
 
 
-def route_changes(changes: DataFrame, rule_changes: DataFrame) -> DataFrame:
-    """Valid changes routed to a fact topic (``kafka``) or dimension table (``hbase``).
-
-    ``bootstrap-insert`` counts as ``insert``. ``data`` keeps only the keys
-    listed in the rule's comma-separated ``sink_columns`` (exact match).
-    Output keeps ``ts`` and ``sink_pk`` for downstream upserts.
-    """
+def rule_matches(changes: DataFrame, rule_changes: DataFrame) -> DataFrame:
+    """Valid changes with ``bootstrap-insert`` read as ``insert`` and the rule in force as ``_rule``."""
     valid = changes.filter("valid").withColumn(
         "type", F.when(F.col("type") == "bootstrap-insert", F.lit("insert")).otherwise(F.col("type"))
     )
-    ruled = attach_rules(valid, rule_changes).filter(
-        F.col("_rule.is_store") & F.col("_rule.sink_type").isin("kafka", "hbase")
-    )
+    return attach_rules(valid, rule_changes)
+
+
+def routed_from_matches(matched: DataFrame) -> DataFrame:
+    """Changes whose rule sends them to a fact topic (``kafka``) or a dimension table (``hbase``).
+
+    ``data`` keeps only the keys listed in the rule's comma-separated
+    ``sink_columns`` (exact match). Output keeps ``ts`` and ``sink_pk`` for
+    downstream upserts.
+    """
+    ruled = matched.filter(F.col("_rule.is_store") & F.col("_rule.sink_type").isin("kafka", "hbase"))
     cols = F.split(F.col("_rule.sink_columns"), ",")
     return ruled.select(
         "feed",
@@ -127,14 +132,19 @@ def route_changes(changes: DataFrame, rule_changes: DataFrame) -> DataFrame:
     )
 
 
+def unmatched_from_matches(matched: DataFrame) -> DataFrame:
+    """Valid changes with no rule in force, for the routing log."""
+    return matched.filter(F.col("_rule").isNull() | ~F.col("_rule.is_store")).drop("_rule")
+
+
+def route_changes(changes: DataFrame, rule_changes: DataFrame) -> DataFrame:
+    """Valid changes routed by the rules in force at their time (see ``routed_from_matches``)."""
+    return routed_from_matches(rule_matches(changes, rule_changes))
+
+
 def unmatched_changes(changes: DataFrame, rule_changes: DataFrame) -> DataFrame:
     """Valid changes with no rule in force, for the routing log."""
-    valid = changes.filter("valid").withColumn(
-        "type", F.when(F.col("type") == "bootstrap-insert", F.lit("insert")).otherwise(F.col("type"))
-    )
-    return attach_rules(valid, rule_changes).filter(
-        F.col("_rule").isNull() | ~F.col("_rule.is_store")
-    ).drop("_rule")
+    return unmatched_from_matches(rule_matches(changes, rule_changes))
 
 
 def upsert_dimensions(routed: DataFrame) -> DataFrame:
@@ -236,11 +246,14 @@ def write_dimension_tables(spark, dims: DataFrame, rules: DataFrame, path: str,
     version of a table is the current one.
     """
     targets = rules.filter(F.col("sink_type") == "hbase").select("sink_table", "sink_columns").distinct().collect()
-    written = []
-    for row in targets:
+
+    def write(row) -> str:
         cols = [c for c in (row["sink_columns"] or "").split(",") if c.strip()]
         table = dims.filter(F.col("sink_table") == row["sink_table"]).select(
             "pk", *[F.col("data")[c].cast("string").alias(c.strip()) for c in cols])
         table.write.mode("overwrite").parquet(f"{path}/{row['sink_table']}/version={version}")
-        written.append(row["sink_table"])
-    return written
+        return row["sink_table"]
+
+    # The tables are independent, so their write jobs are submitted together.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return list(pool.map(write, targets))

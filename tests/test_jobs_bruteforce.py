@@ -120,3 +120,14 @@ def test_conversion_funnel_daily(spark, data_root, folder):
     from marketlake.plans import analysis
     d = f"{data_root}/{folder}"
     assert rows_of(analysis.conversion_funnel_daily(spark, d)) == _sorted(bruteforce.daily_funnel(d))
+
+
+def test_routing_writes_dimension_tables_with_rule_columns(spark, data_root, tmp_path):
+    d = f"{data_root}/sf0.001"
+    warehouse.db_route_changes(spark, d, out_dir=str(tmp_path))
+    prov = spark.read.parquet(f"{tmp_path}/dims/dim_base_province/version=0")
+    assert prov.columns == ["pk", "id", "name", "region_id", "area_code", "iso_code", "iso_3166_2"]
+    expected = [r for r in bruteforce.dim_tables_upsert(d) if r[0] == "dim_base_province"]
+    assert prov.count() == len(expected)
+    facts = spark.read.json(f"{tmp_path}/facts")
+    assert "sink_table" in facts.columns and facts.count() > 0
