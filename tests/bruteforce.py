@@ -595,3 +595,42 @@ def daily_funnel(data_dir):
             stage(d)["p"].add(to_long(f.get("order_id")))
     return [(d, len(s["v"]), len(s["d"]), s["c"], len({x for x in s["o"] if x is not None}), len(s["b"]), len(s["p"]))
             for d, s in days.items()]
+
+
+def top_keywords(data_dir, date, k=5):
+    rows, _ = log_rows(data_dir)
+    ts_of = {r["log_offset"]: r["ts"] for r in rows}
+    day = datetime.date(date // 10000, date // 100 % 100, date % 100)
+    counts = {}
+    for off, _pos, kw in extract_keywords(data_dir):
+        if local_day(ts_of[off] // 1000 * 1000) == day:
+            counts[kw] = counts.get(kw, 0) + 10
+    ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:k]
+    return [(kw, ct, i) for i, (kw, ct) in enumerate(ranked, 1)]
+
+
+def daily_gmv(data_dir, date):
+    import decimal
+    day = datetime.date(date // 10000, date // 100 % 100, date % 100)
+    total = decimal.Decimal("0.00")
+    for w in order_wide(data_dir):
+        if w[5].replace(tzinfo=datetime.timezone.utc).astimezone(ZONE).date() == day and w[9] is not None:
+            total += w[9]
+    return [(total,)]
+
+
+def province_stats(data_dir, daily=False):
+    import decimal
+    acc = {}
+    for w in order_wide(data_dir):
+        ms = _ms(w[5])
+        if daily:
+            start = (ms + 8 * 3600_000) // 86_400_000 * 86_400_000 - 8 * 3600_000
+            end = start + 86_400_000
+        else:
+            start, end = ms // 10000 * 10000, ms // 10000 * 10000 + 10000
+        cur = acc.setdefault((start, end, w[3]), {"names": w[16:20], "amt": decimal.Decimal("0.00"), "orders": set()})
+        if w[9] is not None:
+            cur["amt"] += w[9]
+        cur["orders"].add(w[1])
+    return [(_fmt(s), _fmt(e), p, *m["names"], m["amt"], len(m["orders"]), 0) for (s, e, p), m in acc.items()]

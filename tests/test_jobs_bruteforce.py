@@ -131,3 +131,18 @@ def test_routing_writes_dimension_tables_with_rule_columns(spark, data_root, tmp
     assert prov.count() == len(expected)
     facts = spark.read.json(f"{tmp_path}/facts")
     assert "sink_table" in facts.columns and facts.count() > 0
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_top_keywords_and_daily_gmv(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    for date in (20240226, 20240301):
+        assert rows_of(summaries.top_keywords(spark, d, date=date)) == _sorted(bruteforce.top_keywords(d, date))
+        assert rows_of(summaries.daily_gmv(spark, d, date=date)) == _sorted(bruteforce.daily_gmv(d, date))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_province_stats(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    assert rows_of(summaries.province_stats_job(spark, d)) == _sorted(bruteforce.province_stats(d))
+    assert rows_of(summaries.province_stats_daily(spark, d)) == _sorted(bruteforce.province_stats(d, daily=True))
