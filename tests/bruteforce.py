@@ -634,3 +634,64 @@ def province_stats(data_dir, daily=False):
             cur["amt"] += w[9]
         cur["orders"].add(w[1])
     return [(_fmt(s), _fmt(e), p, *m["names"], m["amt"], len(m["orders"]), 0) for (s, e, p), m in acc.items()]
+
+
+def visitor_stats_daily(data_dir):
+    rows, _ = log_rows(data_dir)
+    acc = {}
+
+    def day_start(ms):
+        return (ms + 8 * 3600_000) // 86_400_000 * 86_400_000 - 8 * 3600_000
+
+    def cur(ts, keys):
+        return acc.setdefault((day_start(ts), *keys), {"uv": set(), "pv_ct": 0, "sv_ct": 0, "uj_ct": 0, "dur_sum": 0})
+
+    for r in rows:
+        keys = (r["vc"], r["ch"], r["ar"], r["is_new"])
+        if not r["start"] and r["page"] is not None and r["ts"] is not None:
+            dur = r["page"].get("during_time")
+            try:
+                dur = int(float(dur)) if dur is not None else 0
+            except ValueError:
+                dur = 0
+            c = cur(r["ts"], keys)
+            c["pv_ct"] += 1
+            c["dur_sum"] += dur
+            c["sv_ct"] += 1 if is_entry(r) else 0
+        if is_entry(r) and r["mid"] is not None and r["ts"] is not None:
+            cur(r["ts"], keys)["uv"].add(r["mid"])
+    for off, mid, ts, pid, is_new, ar, ch, vc in bounces(data_dir):
+        cur(ts, (vc, ch, ar, is_new))["uj_ct"] += 1
+    return [(_fmt(s), _fmt(s + 86_400_000), vc, ch, ar, nw, len(m["uv"]), m["pv_ct"], m["sv_ct"], m["uj_ct"], m["dur_sum"], 0)
+            for (s, vc, ch, ar, nw), m in acc.items()]
+
+
+def _null_first(t):
+    return tuple((x is not None, x) for x in t)
+
+
+def dim_sku(data_dir, dt="2024-03-03"):
+    end = datetime.datetime.fromisoformat(dt) + datetime.timedelta(days=1)
+    before = int(end.replace(tzinfo=ZONE).timestamp())
+    sku, spu, c3, c2, c1, tm = (current_text(data_dir, t, before_ts=before) for t in ["sku_info", "spu_info", "base_category3", "base_category2",
+                                                 "base_category1", "base_trademark"])
+    attrs, sale = {}, {}
+    for a in current_text(data_dir, "sku_attr_value", before_ts=before).values():
+        attrs.setdefault(a.get("sku_id"), []).append(
+            (a.get("attr_id"), a.get("value_id"), a.get("attr_name"), a.get("value_name")))
+    for a in current_text(data_dir, "sku_sale_attr_value", before_ts=before).values():
+        sale.setdefault(a.get("sku_id"), []).append(
+            (a.get("sale_attr_id"), a.get("sale_attr_value_id"), a.get("sale_attr_name"), a.get("sale_attr_value_name")))
+    out = []
+    for i, s in sku.items():
+        p = spu.get(s.get("spu_id"), {})
+        k3 = c3.get(s.get("category3_id"), {})
+        k2 = c2.get(k3.get("category2_id"), {})
+        k1 = c1.get(k2.get("category1_id"), {})
+        out.append((i, dec(s.get("price")), s.get("sku_name"), s.get("sku_desc"), dec(s.get("weight")),
+                    s.get("is_sale") == "1", s.get("spu_id"), p.get("spu_name"), s.get("category3_id"),
+                    k3.get("name"), k3.get("category2_id"), k2.get("name"), k2.get("category1_id"), k1.get("name"),
+                    s.get("tm_id"), tm.get(s.get("tm_id"), {}).get("tm_name"),
+                    sorted(attrs.get(i, []), key=_null_first), sorted(sale.get(i, []), key=_null_first), s.get("create_time"),
+                    datetime.date.fromisoformat(dt)))
+    return out

@@ -146,3 +146,42 @@ def test_province_stats(spark, data_root, folder):
     d = f"{data_root}/{folder}"
     assert rows_of(summaries.province_stats_job(spark, d)) == _sorted(bruteforce.province_stats(d))
     assert rows_of(summaries.province_stats_daily(spark, d)) == _sorted(bruteforce.province_stats(d, daily=True))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_visitor_stats_daily(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    assert rows_of(summaries.visitor_stats_daily(spark, d)) == _sorted(bruteforce.visitor_stats_daily(d))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_dim_sku_snapshot(spark, data_root, folder):
+    from marketlake.plans import dims
+    d = f"{data_root}/{folder}"
+    assert rows_of(dims.dim_sku_snapshot(spark, d)) == _sorted(bruteforce.dim_sku(d))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_current_rules_and_envelopes(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    rule_rows = bruteforce.load(d, "rule_changes")
+    fields = ["source_table", "operate_type", "sink_type", "sink_table", "sink_columns", "sink_pk", "sink_extend"]
+    expected = [tuple(img.get(f) for f in fields) for img in bruteforce.rules_at(rule_rows, float("inf")).values()]
+    assert rows_of(warehouse.current_rules(spark, d)) == _sorted(expected)
+    types = {"r": "read", "c": "insert", "u": "update", "d": "delete"}
+    env = [(r["event_offset"], r["source"]["db"], r["source"]["table"], types.get(r["op"]),
+            dict(r["after"] or []), None if r["before"] is None else dict(r["before"])) for r in rule_rows]
+    assert rows_of(warehouse.config_envelope_normalize(spark, d)) == _sorted(env)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_keyword_stats_job(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    rows, _ = bruteforce.log_rows(d)
+    ts_of = {r["log_offset"]: r["ts"] for r in rows}
+    counts = {}
+    for off, _pos, kw in bruteforce.extract_keywords(d):
+        w = ts_of[off] // 10000 * 10000
+        counts[(w, kw)] = counts.get((w, kw), 0) + 1
+    expected = [(bruteforce._fmt(w), bruteforce._fmt(w + 10000), kw, "SEARCH", c, 0) for (w, kw), c in counts.items()]
+    assert rows_of(summaries.keyword_stats_job(spark, d)) == _sorted(expected)
