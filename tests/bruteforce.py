@@ -379,16 +379,21 @@ def _ms(t):
     return int(t.replace(tzinfo=datetime.timezone.utc).timestamp() * 1000)
 
 
-def product_stats(data_dir):
+def product_stats(data_dir, daily=False):
     import decimal
     rows, _ = log_rows(data_dir)
     acc = {}
     zero = decimal.Decimal("0.00")
+    size = 86_400_000 if daily else 10000
 
     def add(sku, ms, **m):
         if sku is None or ms is None:
             return
-        k = (ms // 10000 * 10000, sku)
+        if daily:
+            start = (ms + 8 * 3600_000) // 86_400_000 * 86_400_000 - 8 * 3600_000
+        else:
+            start = ms // 10000 * 10000
+        k = (start, sku)
         cur = acc.setdefault(k, {"display_ct": 0, "click_ct": 0, "favor_ct": 0, "cart_ct": 0, "order_sku_num": 0,
                                  "order_amount": zero, "orders": set(), "payment_amount": zero, "paid": set(),
                                  "refunds": set(), "refund_amount": zero, "comment_ct": 0, "good_comment_ct": 0})
@@ -432,7 +437,13 @@ def product_stats(data_dir):
     for (w, sku_id), m in acc.items():
         s = sku.get(sku_id, {})
         spu_id, tm_id, c3_id = to_long(s.get("spu_id")), to_long(s.get("tm_id")), to_long(s.get("category3_id"))
-        out.append((_fmt(w), _fmt(w + 10000), sku_id, s.get("sku_name"), dec(s.get("price")), spu_id,
+        if daily:
+            out.append((_fmt(w), _fmt(w + size), sku_id, s.get("sku_name"), tm.get(tm_id, {}).get("tm_name"),
+                        c3.get(c3_id, {}).get("name"), m["display_ct"], m["click_ct"], m["favor_ct"], m["cart_ct"],
+                        m["order_sku_num"], m["order_amount"], len(m["orders"]), m["payment_amount"], len(m["paid"]),
+                        len(m["refunds"]), m["refund_amount"], m["comment_ct"], m["good_comment_ct"], 0))
+            continue
+        out.append((_fmt(w), _fmt(w + size), sku_id, s.get("sku_name"), dec(s.get("price")), spu_id,
                     spu.get(spu_id, {}).get("spu_name"), tm_id, tm.get(tm_id, {}).get("tm_name"), c3_id,
                     c3.get(c3_id, {}).get("name"), m["display_ct"], m["click_ct"], m["favor_ct"], m["cart_ct"],
                     m["order_sku_num"], m["order_amount"], len(m["orders"]), m["payment_amount"], len(m["paid"]),
@@ -695,3 +706,21 @@ def dim_sku(data_dir, dt="2024-03-03"):
                     sorted(attrs.get(i, []), key=_null_first), sorted(sale.get(i, []), key=_null_first), s.get("create_time"),
                     datetime.date.fromisoformat(dt)))
     return out
+
+
+def dim_activity(data_dir):
+    dic = current_text(data_dir, "base_dic", key="dic_code")
+    acts = current_text(data_dir, "activity_info")
+    out = []
+    for i, r in current_text(data_dir, "activity_rule").items():
+        t = r.get("activity_type")
+        a = acts.get(r.get("activity_id"), {})
+        ca, ba, bd = dec(r.get("condition_amount")), dec(r.get("benefit_amount")), dec(r.get("benefit_discount"))
+        cn = to_long(r.get("condition_num"))
+        rule = {"3101": f"spend {plain(ca)} save {plain(ba)}" if ca is not None and ba is not None else None,
+                "3102": f"spend {plain(ca)} pay {plain(bd)}" if ca is not None and bd is not None else None,
+                "3103": f"buy {cn} pay {plain(bd)}" if cn is not None and bd is not None else None}.get(t)
+        out.append((i, r.get("activity_id"), a.get("activity_name"), t, dic.get(t, {}).get("dic_name"),
+                    a.get("activity_desc"), a.get("start_time"), a.get("end_time"), ca, cn, ba, bd, rule,
+                    to_long(r.get("benefit_level"))))
+    return out

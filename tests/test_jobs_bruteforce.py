@@ -185,3 +185,31 @@ def test_keyword_stats_job(spark, data_root, folder):
         counts[(w, kw)] = counts.get((w, kw), 0) + 1
     expected = [(bruteforce._fmt(w), bruteforce._fmt(w + 10000), kw, "SEARCH", c, 0) for (w, kw), c in counts.items()]
     assert rows_of(summaries.keyword_stats_job(spark, d)) == _sorted(expected)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_product_stats_daily(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    assert rows_of(summaries.product_stats_daily(spark, d)) == _sorted(bruteforce.product_stats(d, daily=True))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_dim_activity(spark, data_root, folder):
+    from marketlake.plans import dims
+    d = f"{data_root}/{folder}"
+    assert rows_of(dims.dim_activity(spark, d)) == _sorted(bruteforce.dim_activity(d))
+
+
+def test_fill_order_wide_keeps_values_and_fills_gaps(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    current = {r.detail_id: r for r in warehouse.order_wide_job(spark, d).collect()}
+    filled = {r.detail_id: r for r in warehouse.fill_order_wide_job(spark, d).collect()}
+    assert set(filled) == set(current)
+    gaps = 0
+    for key, row in current.items():
+        for col, value in row.asDict().items():
+            if value is not None:
+                assert filled[key][col] == value
+            elif filled[key][col] is not None:
+                gaps += 1
+    assert gaps > 0
