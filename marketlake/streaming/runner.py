@@ -36,11 +36,32 @@ def folder_stream(spark: SparkSession, path: str) -> DataFrame:
 
 
 class StreamRun:
-    """Folders of one streaming run: sink outputs and checkpoints under the checkpoint root."""
+    """Folders and trigger of one streaming run: sink outputs and checkpoints under the checkpoint root.
 
-    def __init__(self, spark: SparkSession, name: str, root: str | None = None):
+    By default a run is a bounded replay (``availableNow``) and each query is
+    awaited. With ``processing_time`` (for example ``"10 seconds"``) queries
+    run continuously: they are started, kept in ``queries`` and not awaited,
+    and a restart with the same ``root`` resumes from the checkpoints.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, root: str | None = None,
+                 processing_time: str | None = None):
         self.spark = spark
         self.root = root or run_folder(spark, name)
+        self.processing_time = processing_time
+        self.queries: list[StreamingQuery] = []
+
+    def _trigger(self, writer):
+        if self.processing_time:
+            return writer.trigger(processingTime=self.processing_time)
+        return writer.trigger(availableNow=True)
+
+    def _run(self, writer) -> StreamingQuery:
+        query = writer.start()
+        self.queries.append(query)
+        if not self.processing_time:
+            query.awaitTermination()
+        return query
 
     def out(self, name: str) -> str:
         return f"{self.root}/out/{name}"
@@ -49,26 +70,30 @@ class StreamRun:
         return f"{self.root}/checkpoints/{name}"
 
     def append(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> StreamingQuery:
-        """Run ``df`` to a Parquet sink until the available input is consumed."""
+        """Run ``df`` to a Parquet sink (until the available input is consumed, for a replay)."""
         writer = (df.writeStream.format("parquet").option("path", self.out(name))
-                  .option("checkpointLocation", self.checkpoint(name)).outputMode("append")
-                  .trigger(availableNow=True))
+                  .option("checkpointLocation", self.checkpoint(name)).outputMode("append"))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        query = writer.start()
-        query.awaitTermination()
-        return query
+        return self._run(self._trigger(writer))
 
     def each_batch(self, df: DataFrame, name: str, fn: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Run ``df`` through ``fn(batch, batch_id)``; ``fn`` must be idempotent per batch id."""
-        query = (df.writeStream.foreachBatch(fn).option("checkpointLocation", self.checkpoint(name))
-                 .trigger(availableNow=True).start())
-        query.awaitTermination()
-        return query
+        writer = df.writeStream.foreachBatch(fn).option("checkpointLocation", self.checkpoint(name))
+        return self._run(self._trigger(writer))
 
     def read(self, name: str) -> DataFrame:
+        """Sink output so far; continuous queries first process what is available."""
+        for query in self.queries:
+            if query.isActive:
+                query.processAllAvailable()
         return self.spark.read.parquet(self.out(name))
 
+    def stop(self) -> None:
+        for query in self.queries:
+            if query.isActive:
+                query.stop()
+
 
 def final_watermark_ms(query: StreamingQuery) -> int:
     """Event-time watermark reached by a finished query, in epoch milliseconds (0 if none)."""
