@@ -34,7 +34,7 @@ def _product_measures(spark: SparkSession, data_dir: str, as_of: str) -> tuple[D
     db = inputs.db_changes(spark, data_dir)
     catalog = inputs.catalog_changes(spark, data_dir)
     # Wide rows feed both the order measures and the payment join: write them once.
-    wide = orders.order_wide(db, catalog, as_of).checkpoint()
+    wide = sinks.publish_table(orders.order_wide(db, catalog, as_of), sinks.job_folder(spark, "wide_for_products"))
     pay = orders.payment_wide(orders.typed_payments(db), wide)
     facts = {t: orders.typed_simple_facts(db, t) for t in ["favor_info", "cart_info", "order_refund_info", "comment_info"]}
     m = stats.union_measures(
