@@ -28,9 +28,9 @@ def _time(name: str, zone: str):
     return parse_local_text(F.col("data")[name], zone).alias(name)
 
 
-def typed_orders(changes: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Order facts with parsed times, local create date and hour, and epoch ms."""
-    rows = facts(changes, "order_info").select(
+def order_columns(rows: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Typed order columns from order_info change rows (``data`` payloads)."""
+    typed = rows.select(
         _num("id", "bigint"),
         _num("province_id", "bigint"),
         _text("order_status"),
@@ -41,15 +41,16 @@ def typed_orders(changes: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
         _time("create_time", zone),
         _time("operate_time", zone),
     )
-    return rows.withColumns({
+    return typed.withColumns({
         "create_date": local_text(F.col("create_time"), "yyyy-MM-dd", zone),
         "create_hour": local_text(F.col("create_time"), "HH", zone),
         "create_ts": F.unix_millis("create_time"),
     })
 
 
-def typed_details(changes: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    return facts(changes, "order_detail").select(
+def detail_columns(rows: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Typed order-line columns from order_detail change rows."""
+    return rows.select(
         _num("id", "bigint"),
         _num("order_id", "bigint"),
         _num("sku_id", "bigint"),
@@ -64,8 +65,9 @@ def typed_details(changes: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     )
 
 
-def typed_payments(changes: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    return facts(changes, "payment_info").select(
+def payment_columns(rows: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Typed payment columns from payment_info change rows."""
+    return rows.select(
         _num("id", "bigint"),
         _num("order_id", "bigint"),
         _num("user_id", "bigint"),
@@ -76,9 +78,9 @@ def typed_payments(changes: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     )
 
 
-def typed_simple_facts(changes: DataFrame, table: str, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Favor, cart, refund and comment facts with the fields the statistics use."""
-    return facts(changes, table).select(
+def simple_fact_columns(rows: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Favor, cart, refund and comment columns the statistics use."""
+    return rows.select(
         _num("id", "bigint"),
         _num("sku_id", "bigint"),
         _num("order_id", "bigint"),
@@ -88,6 +90,24 @@ def typed_simple_facts(changes: DataFrame, table: str, zone: str = LOCAL_ZONE) -
     )
 
 
+def typed_orders(changes: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Order facts with parsed times, local create date and hour, and epoch ms."""
+    return order_columns(facts(changes, "order_info"), zone)
+
+
+def typed_details(changes: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    return detail_columns(facts(changes, "order_detail"), zone)
+
+
+def typed_payments(changes: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    return payment_columns(facts(changes, "payment_info"), zone)
+
+
+def typed_simple_facts(changes: DataFrame, table: str, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Favor, cart, refund and comment facts with the fields the statistics use."""
+    return simple_fact_columns(facts(changes, table), zone)
+
+
 def dimension(changes: DataFrame, table: str, columns: dict[str, str]) -> DataFrame:
     """Current rows of a catalog or user table with selected, cast columns.
 
