@@ -19,15 +19,20 @@ def _stats_table(df: DataFrame, spark: SparkSession, name: str, keys: list[str],
     return sinks.publish_stats(df, path, keys)
 
 
+def _repaired_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parsed, repaired log written once: page views, unique visits and bounces all read it."""
+    return sinks.publish_table(inputs.log_rows(spark, data_dir).drop("recv_ts"), sinks.job_folder(spark, "repaired_log"))
+
+
 def visitor_stats_job(spark: SparkSession, data_dir: str, version_ts: int = 0, out_dir: str | None = None) -> DataFrame:
     """Ten-second visitor statistics by version, channel, area and new flag, in the stats table."""
-    rows = stats.visitor_stats(inputs.log_rows(spark, data_dir), stats.TEN_SECONDS, version_ts)
+    rows = stats.visitor_stats(_repaired_log(spark, data_dir), stats.TEN_SECONDS, version_ts)
     return _stats_table(rows, spark, "visitor_stats", ["stt", *stats.VISITOR_KEYS], out_dir)
 
 
 def visitor_stats_daily(spark: SparkSession, data_dir: str, version_ts: int = 0) -> DataFrame:
     """Daily visitor statistics; ``uv_ct`` counts distinct devices with an entry page."""
-    return stats.visitor_stats(inputs.log_rows(spark, data_dir), DAY, version_ts)
+    return stats.visitor_stats(_repaired_log(spark, data_dir), DAY, version_ts)
 
 
 def _product_measures(spark: SparkSession, data_dir: str, as_of: str) -> tuple[DataFrame, dict]:
