@@ -163,3 +163,19 @@ def test_access_frames_decode_and_round_trip(spark):
         access_log.typed_access_log(frames).select("frame_offset", access_log.encoded_payload().alias("payload")))
     assert sorted((r.frame_offset, r.ip, r.num) for r in again.collect()) == sorted(
         (r.frame_offset, r.ip, r.num) for r in typed.values())
+
+
+def test_compaction_rewrites_only_the_given_day(spark, tmp_path):
+    from marketlake.sources import sinks
+
+    path = str(tmp_path / "stats")
+    schema = "stt string, keyword string, source string, ct long, ts long"
+    v1 = spark.createDataFrame([("2024-03-01 00:00:00", "a", "SEARCH", 1, 1), ("2024-03-02 00:00:00", "b", "SEARCH", 5, 1)], schema)
+    v2 = spark.createDataFrame([("2024-03-01 00:00:00", "a", "SEARCH", 2, 2), ("2024-03-02 00:00:00", "b", "SEARCH", 6, 2)], schema)
+    sinks.append_stats(v1, path)
+    sinks.append_stats(v2, path)
+    sinks.compact_stats(spark, path, ["stt", "keyword", "source"], dt="2024-03-01")
+    rows = sorted((str(r.dt), r.ct, r.ts) for r in spark.read.parquet(path).collect())
+    assert rows == [("2024-03-01", 2, 2), ("2024-03-02", 5, 1), ("2024-03-02", 6, 2)]
+    latest = sinks.publish_stats(spark.createDataFrame([], schema), path, ["stt", "keyword", "source"])
+    assert sorted((r.keyword, r.ct) for r in latest.collect()) == [("a", 2), ("b", 6)]
