@@ -70,3 +70,33 @@ FROM (SELECT CAST(range AS DATE) AS d FROM range(DATE '2023-01-01', DATE '2026-0
 LEFT JOIN (SELECT holiday_date, min(holiday_id) AS holiday_id FROM holiday_days GROUP BY holiday_date) h
   ON h.holiday_date = t.d
 """
+
+
+# Reference SQL (DuckDB) for the province dimension over ``catalog_changes``:
+# current rows are the latest valid change per id in (ts, offset) order;
+# a delete removes the row.
+_CURRENT_CATALOG_CTE = """
+WITH c AS (
+  SELECT change_offset, value FROM catalog_changes
+  WHERE CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END
+), v AS (
+  SELECT change_offset, json_extract_string(value, '$.table') AS tbl, json_extract_string(value, '$.type') AS typ,
+         TRY_CAST(json_extract_string(value, '$.ts') AS BIGINT) AS ts, json_extract(value, '$.data') AS data
+  FROM c
+  WHERE json_type(value, '$.data') = 'OBJECT' AND json_extract_string(value, '$.table') <> ''
+    AND json_extract_string(value, '$.type') IN ('insert', 'bootstrap-insert', 'update', 'delete')
+), latest AS (
+  SELECT tbl, json_extract_string(data, '$.id') AS id, typ, data,
+         row_number() OVER (PARTITION BY tbl, json_extract_string(data, '$.id') ORDER BY ts DESC, change_offset DESC) AS rn
+  FROM v WHERE json_extract_string(data, '$.id') IS NOT NULL
+), cur AS (SELECT tbl, id, data FROM latest WHERE rn = 1 AND typ <> 'delete')
+"""
+
+DIM_PROVINCE_SQL = _CURRENT_CATALOG_CTE + """
+SELECT p.id, json_extract_string(p.data, '$.name') AS province_name,
+       json_extract_string(p.data, '$.area_code') AS area_code, json_extract_string(p.data, '$.iso_code') AS iso_code,
+       json_extract_string(p.data, '$.iso_3166_2') AS iso_3166_2, json_extract_string(p.data, '$.region_id') AS region_id,
+       json_extract_string(r.data, '$.region_name') AS region_name
+FROM (SELECT * FROM cur WHERE tbl = 'base_province') p
+LEFT JOIN (SELECT * FROM cur WHERE tbl = 'base_region') r ON json_extract_string(p.data, '$.region_id') = r.id
+"""

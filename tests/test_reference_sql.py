@@ -19,6 +19,7 @@ CASES = [
     ("order_tick_stats", analysis.order_tick_stats, analysis.ORDER_TICK_STATS_SQL, ["order_ticks"]),
     ("pair_average", analysis.pair_average, analysis.PAIR_AVERAGE_SQL, ["kv_lines"]),
     ("dim_date", dims.dim_date, dims.DIM_DATE_SQL, ["holiday_days"]),
+    ("dim_province", dims.dim_province, dims.DIM_PROVINCE_SQL, ["catalog_changes"]),
     ("monthly_order_stats", analysis.monthly_order_stats, analysis.MONTHLY_ORDER_STATS_SQL, ["db_changes"]),
     ("new_customers", analysis.new_customers, analysis.NEW_CUSTOMERS_SQL, ["db_changes"]),
     ("first_order_date", analysis.first_order_date, analysis.FIRST_ORDER_DATE_SQL, ["db_changes"]),
