@@ -8,7 +8,6 @@ largest draws documents without replacement in proportion to their weights.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -17,27 +16,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.staging import running_totals, staged
-from marketlake.llm.words import MIX, WordNumbers, scrambled, word_numbers
+from marketlake.llm.words import MIX, scrambled, word_numbers
 
 BUCKETS = 10_000
 MOST_TARGETS = 20_000  # target documents that the target model is counted from
 KEEP_SHARE = 0.8
 SMOOTHING = 1.0
-_TOKEN = re.compile(r"\w+|[^\w\s]+")
 
 
-def _buckets(text: str, known: WordNumbers) -> np.ndarray:
-    words = word_numbers(text, known, _TOKEN)
+def _buckets(text: str) -> np.ndarray:
+    words = word_numbers(text, signs=True)
     pairs = scrambled(words[:-1] * MIX + words[1:])
-    return (np.concatenate([scrambled(words), pairs]) % np.uint64(BUCKETS)).astype(np.int64)
+    return (np.concatenate([words, pairs]) % np.uint64(BUCKETS)).astype(np.int64)
 
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Each task's counts, one row per bucket."""
-    known, everything, target = WordNumbers(), np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
+    everything, target = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
     for batch in batches:
         for text, is_target in zip(batch["text"], batch["target"]):
-            counts = np.bincount(_buckets(text, known), minlength=BUCKETS)
+            counts = np.bincount(_buckets(text), minlength=BUCKETS)
             everything += counts
             if is_target:
                 target += counts
@@ -77,9 +75,8 @@ def resample(
 
     @F.pandas_udf("double")
     def log_weight(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known = WordNumbers()
         for texts in batches:
-            yield pd.Series([float(ratios[_buckets(t, known)].sum()) for t in texts], dtype=float)
+            yield pd.Series([float(ratios[_buckets(t)].sum()) for t in texts], dtype=float)
 
     even = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key)), 11) + 0.5) / float(1 << 53)
     rows = documents.select(

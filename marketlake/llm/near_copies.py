@@ -22,12 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType
 
 from marketlake.llm.staging import staged, whole_row
-from marketlake.llm.words import MIX, WordNumbers, scrambled, word_numbers
+from marketlake.llm.words import MIX, scrambled, word_numbers
 
 SHINGLE = 5
 SIMILARITY = 0.8
 ENTRIES = 12  # sketch entries; texts of similarity 0.8 agree in about half of them
 MINIMA = 3  # shingles in an entry
+LEVELS = 3  # times that a group with unlike members gets a new pivot, each time split by one more entry
 def shingles(words: np.ndarray) -> np.ndarray:
     """A number for each run of SHINGLE words; a shorter text is one shingle."""
     if not len(words):
@@ -54,11 +55,11 @@ def labelled(runs: np.ndarray) -> np.ndarray:
 
 def order_sketch(runs: np.ndarray) -> list[int]:
     """Order MinHash of labelled shingles: one number per entry."""
-    seeds = scrambled(np.arange(1, ENTRIES + 1, dtype=np.uint64) * MIX)
+    seeds = scrambled(np.arange(1, ENTRIES + 1, dtype=np.uint64) * MIX) | np.uint64(1)
     n = min(MINIMA, len(runs))
     drawn = np.empty((ENTRIES, n), dtype=np.uint64)
     for entry, seed in enumerate(seeds):
-        ranks = scrambled(runs ^ seed)
+        ranks = runs * seed  # shingles are scrambled already, so an odd factor orders them anew
         least = np.sort(np.argpartition(ranks, n - 1)[:n])  # in text order
         drawn[entry] = runs[least]
     names = seeds
@@ -151,17 +152,15 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
 
 @F.pandas_udf(ArrayType(LongType()))
 def _sketches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    known = WordNumbers()
     for texts in batches:
-        runs = (labelled(shingles(word_numbers(t, known))) for t in texts)
+        runs = (labelled(shingles(word_numbers(t))) for t in texts)
         yield pd.Series([order_sketch(r) if len(r) else [] for r in runs], dtype=object)
 
 
 @F.pandas_udf(DoubleType())
 def _similarities(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-    known = WordNumbers()
     for left, right in batches:
-        yield pd.Series([similarity(word_numbers(a, known), word_numbers(b, known)) for a, b in zip(left, right)], dtype=float)
+        yield pd.Series([similarity(word_numbers(a), word_numbers(b)) for a, b in zip(left, right)], dtype=float)
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -193,23 +192,27 @@ def _near_links(texts: DataFrame) -> DataFrame:
     # A group is named by the sketch entries that its members share.
     groups = texts.select("id", "sketch", F.posexplode("sketch").alias("entry", "name"))
     checked: DataFrame | None = None
-    for level in range(1, ENTRIES + 1):
+    compared_texts: DataFrame | None = None
+    for level in range(1, LEVELS + 1):
         draw = F.struct(F.xxhash64("id", F.lit(level)), "id")
         pivots = groups.groupBy("entry", "name").agg(F.min(draw)["id"].alias("pivot"), F.count(F.lit(1)).alias("n")).where("n > 1")
         members = staged(
             groups.join(pivots, ["entry", "name"]).where("id != pivot")
             .select("entry", "name", "n", F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")), "near-members")
         pairs = members.select("a", "b").distinct()
+        if compared_texts is None:  # most texts are in no group and need not travel again
+            grouped = members.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+            compared_texts = staged(texts.select("id", "text").join(grouped, "id", "leftsemi"), "near-texts")
         if checked is not None:
             pairs = pairs.join(checked, ["a", "b"], "leftanti")
         compared = staged(
-            pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+            pairs.join(compared_texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+            .join(compared_texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
             .select("a", "b", _similarities("text_a", "text_b").alias("similarity")), "near-pairs")
         checked = compared if checked is None else checked.unionByName(compared)
         # With two members every pair is done; with more, a failed one may still be like another.
         mixed = members.where("n > 2").join(checked.where("similarity = 0"), ["a", "b"]).select("entry", "name").distinct()
-        if level == ENTRIES or mixed.isEmpty():
+        if level == LEVELS or mixed.isEmpty():
             break
         further = F.get("sketch", (F.col("entry") + level) % ENTRIES)
         groups = staged(groups.join(mixed, ["entry", "name"], "leftsemi").withColumn("name", F.xxhash64("name", further)), "near-groups")

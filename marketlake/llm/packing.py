@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,9 +25,11 @@ from marketlake.llm.staging import staged
 CAPACITY = 2048
 END_ID = 0
 _END = np.array([END_ID], dtype="<u4").tobytes()
-SEARCH_STEPS = 60_000  # fillings tried before the best packing so far is taken
+SEARCH_STEPS = 10_000  # fillings tried before the best packing so far is taken
 CHOICES = 4  # fillings kept for one largest piece
 _CACHED_WORDS = 1_000_000
+# Byte-level vocabularies write bytes without a printable Latin-1 character as characters from U+0100 on.
+_BYTE_SIGNS = {b: 0x100 + i for i, b in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 
 
 class _Encoder(dict):
@@ -57,10 +60,8 @@ class _Encoder(dict):
     def _word(self, word: str) -> bytes:
         known = self._words.get(word)
         if known is None:
-            if word.isascii():
-                known = np.array([t.id for t in self._model.tokenize(word)], dtype="<u4").tobytes()
-            else:
-                known = self._coded(word)
+            signs = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_SIGNS)
+            known = array("I", [t.id for t in self._model.tokenize(signs)]).tobytes()
             if len(self._words) >= _CACHED_WORDS:
                 self._words.clear()
             self._words[word] = known

@@ -2,22 +2,13 @@
 
 from __future__ import annotations
 
-import re
+import functools
 
 import numpy as np
-import xxhash
 
-_WORD = re.compile(r"\w+")
-_CACHED_WORDS = 1_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
-
-
-class WordNumbers(dict):
-    """A 64-bit number for each word, the same in every process."""
-
-    def __missing__(self, word: str) -> int:
-        self[word] = number = xxhash.xxh64_intdigest(word)
-        return number
+_LONGEST = 1 << 12  # letters after which a word's letter weights repeat
+SPACE, LETTER, SIGN = 0, 1, 2
 
 
 def scrambled(x: np.ndarray) -> np.ndarray:
@@ -27,9 +18,25 @@ def scrambled(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_numbers(text: str, known: WordNumbers, pattern: re.Pattern = _WORD) -> np.ndarray:
-    """The text's words as numbers: by default in lower case and without punctuation."""
-    if len(known) > _CACHED_WORDS:
-        known.clear()
-    words = pattern.findall(text.lower())
-    return np.fromiter(map(known.__getitem__, words), dtype=np.uint64, count=len(words))
+@functools.cache
+def _tables() -> tuple[np.ndarray, np.ndarray]:
+    """The kind of each character up to U+FFFF (rarer ones count as letters), and a weight per place in a word."""
+    kinds = [SPACE if c.isspace() else LETTER if c.isalnum() or c == "_" else SIGN for c in map(chr, range(1 << 16))]
+    return np.array(kinds + [LETTER], dtype=np.uint8), scrambled(np.arange(1, _LONGEST + 1, dtype=np.uint64) * MIX) | np.uint64(1)
+
+
+def word_numbers(text: str, signs: bool = False) -> np.ndarray:
+    """A 64-bit number for each word of the text in lower case, and with ``signs`` for each run of signs.
+
+    The same word has the same number in every process. All words are worked
+    out at once: a word's number is the weighted sum of its letters.
+    """
+    points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), dtype="<u4")
+    if not len(points):
+        return np.empty(0, dtype=np.uint64)
+    kinds, weights = _tables()
+    kind = kinds[np.minimum(points, 1 << 16)]
+    starts = np.concatenate([[0], np.flatnonzero(kind[1:] != kind[:-1]) + 1])
+    place = np.arange(len(points)) - np.repeat(starts, np.diff(starts, append=len(points)))
+    sums = np.add.reduceat(points * weights[place % _LONGEST], starts)
+    return scrambled(sums[kind[starts] != SPACE if signs else kind[starts] == LETTER])
