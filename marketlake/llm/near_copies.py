@@ -28,7 +28,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 ENTRIES = 12  # sketch entries; texts of similarity 0.8 agree in about half of them
 MINIMA = 3  # shingles in an entry
-LEVELS = 3  # times that a group with unlike members gets a new pivot, each time split by one more entry
+LEVELS = 4  # times that a group with unlike members gets a new pivot, each time split by one more entry
 def shingles(words: np.ndarray) -> np.ndarray:
     """A number for each run of SHINGLE words; a shorter text is one shingle."""
     if not len(words):

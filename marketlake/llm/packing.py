@@ -137,28 +137,50 @@ def _fillings(room: int, counts: np.ndarray, most: int) -> list[tuple[int, ...]]
     return sorted(found, key=lambda f: (found[f], len(f), [-x for x in f]))[:most]
 
 
+def _times(lengths: tuple[int, ...], counts: np.ndarray) -> int:
+    """How often the pieces left make up a bin of these lengths."""
+    return min(int(counts[n]) // lengths.count(n) for n in set(lengths))
+
+
+def _best_fit(counts: np.ndarray, capacity: int) -> list[tuple[tuple[int, ...], int]]:
+    """A packing that always adds the largest piece that fits."""
+    counts, bins = counts.copy(), []
+    while len(left := np.flatnonzero(counts)):
+        chosen, room = [], capacity
+        while len(left := left[left <= room]):
+            n = int(left[-1])
+            if chosen.count(n) < counts[n]:
+                chosen.append(n)
+                room -= n
+            else:
+                left = left[:-1]
+        times = _times(tuple(chosen), counts)
+        for n in chosen:
+            counts[n] -= times
+        bins.append((tuple(chosen), times))
+    return bins
+
+
 def fill_bins(counts: np.ndarray, capacity: int, steps: int = SEARCH_STEPS) -> list[tuple[tuple[int, ...], int]]:
     """Pack ``counts[n]`` pieces of each length ``n`` into few bins; returns (lengths in a bin, bins) pairs.
 
-    Depth first: the largest piece left is completed by its best filling, as
-    often as the counts allow. Waste that rules out beating the best packing
-    so far prunes a branch; then the latest other filling is tried. It ends
-    when the packing needs no more bins than the total length demands, or after
-    ``steps`` fillings.
+    The best-fit packing is the first to beat. The search goes depth first:
+    the largest piece left is completed by its best filling, as often as the
+    counts allow. Waste that rules out beating the best packing so far prunes a
+    branch; then the latest other filling is tried. It ends when the packing
+    needs no more bins than the total length demands, or after ``steps`` fillings.
     """
     counts = counts.astype(np.int64).copy()
     total = int((counts * np.arange(len(counts))).sum())
-    least = -(-total // capacity)
-    best: list[tuple[tuple[int, ...], int]] = []
-    best_bins = None
+    best = _best_fit(counts, capacity)
+    best_bins = sum(times for _, times in best)
     trail: list[tuple[tuple[int, ...], int, list[tuple[int, ...]]]] = []
     bins = waste = 0
-    largest = capacity
 
     def apply(largest: int, choices: list[tuple[int, ...]]) -> None:
         nonlocal bins, waste
         lengths = (largest, *choices[0])
-        times = min(int(counts[n]) // lengths.count(n) for n in set(lengths))
+        times = _times(lengths, counts)
         for n in lengths:
             counts[n] -= times
         bins, waste = bins + times, waste + times * (capacity - sum(lengths))
@@ -177,27 +199,21 @@ def fill_bins(counts: np.ndarray, capacity: int, steps: int = SEARCH_STEPS) -> l
                 return True
         return False
 
-    for step in range(steps + len(counts) * 64):
+    for _ in range(steps):
         left = np.flatnonzero(counts)
-        if not len(left):
-            if best_bins is None or bins < best_bins:
-                best, best_bins = [(lengths, times) for lengths, times, _ in trail], bins
-            if best_bins == least or not retract():
-                break
-        elif best_bins is not None and waste > (best_bins - 1) * capacity - total:
-            if step > steps or not retract():
+        if best_bins == -(-total // capacity):
+            break
+        if waste > (best_bins - 1) * capacity - total:
+            if not retract():
                 break
+        elif not len(left):
+            best, best_bins = [(lengths, times) for lengths, times, _ in trail], bins
         else:
             largest = int(left[-1])
-            apply(largest, _fillings(capacity - largest, counts - (np.arange(len(counts)) == largest), CHOICES))
-        if best_bins is not None and step > steps:
-            break
-    while best_bins is None:  # the first packing is always finished
-        left = np.flatnonzero(counts)
-        if not len(left):
-            return [(lengths, times) for lengths, times, _ in trail]
-        largest = int(left[-1])
-        apply(largest, _fillings(capacity - largest, counts - (np.arange(len(counts)) == largest), 1))
+            counts[largest] -= 1
+            choices = _fillings(capacity - largest, counts, CHOICES)
+            counts[largest] += 1
+            apply(largest, choices)
     return best
 
 
