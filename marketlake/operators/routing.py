@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -223,11 +224,16 @@ def write_dimension_version(spark, routed: DataFrame, path: str, batch_id: int)
 
 
 def latest_dimension_version(spark, path: str, below: int | None = None) -> DataFrame | None:
-    """Cells of the newest version under ``path`` (optionally older than ``below``)."""
+    """Cells of the newest version under ``path`` (optionally older than ``below``).
+
+    None only if the folder does not exist yet; a version that cannot be read is an error.
+    """
     try:
         table = spark.read.parquet(path)
-    except Exception:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
     versions = [r[0] for r in table.select("version").distinct().collect()]
     if below is not None:
         versions = [v for v in versions if v < below]
@@ -240,19 +246,26 @@ def write_dimension_tables(spark, dims: DataFrame, rules: DataFrame, path: str,
     """Write each dimension table as ``path/<sink_table>/version=<version>``, creating it if absent.
 
     Columns are the rule's ``sink_columns`` as strings (names trimmed, values
-    looked up by the exact listed key) plus ``pk``. The rule list is a small
+    looked up by the exact listed key) plus ``pk``; several rules for one table
+    (say, one for inserts and one for updates) add up their columns. The rule list is a small
     configuration table, so it is read to the driver to plan one write per
     dimension table; rows never leave the executors. The newest complete
     version of a table is the current one.
     """
-    targets = rules.filter(F.col("sink_type") == "hbase").select("sink_table", "sink_columns").distinct().collect()
-
-    def write(row) -> str:
-        cols = [c for c in (row["sink_columns"] or "").split(",") if c.strip()]
-        table = dims.filter(F.col("sink_table") == row["sink_table"]).select(
-            "pk", *[F.col("data")[c].cast("string").alias(c.strip()) for c in cols])
-        table.write.mode("overwrite").parquet(f"{path}/{row['sink_table']}/version={version}")
-        return row["sink_table"]
+    listed = rules.filter(F.col("sink_type") == "hbase").select("sink_table", "sink_columns").distinct()
+    targets: dict[str, dict[str, list[str]]] = {}
+    for row in listed.sort("sink_table", "sink_columns").collect():
+        columns = targets.setdefault(row["sink_table"], {})
+        for key in (row["sink_columns"] or "").split(","):
+            if key.strip() and key not in columns.setdefault(key.strip(), []):
+                columns[key.strip()].append(key)
+
+    def write(name: str) -> str:
+        columns = [F.coalesce(*[F.col("data")[k].cast("string") for k in keys]).alias(c)
+                   for c, keys in targets[name].items() if keys]
+        table = dims.filter(F.col("sink_table") == name).select("pk", *columns)
+        table.write.mode("overwrite").parquet(f"{path}/{name}/version={version}")
+        return name
 
     # The tables are independent, so their write jobs are submitted together.
     with ThreadPoolExecutor(max_workers=4) as pool:

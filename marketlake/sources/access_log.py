@@ -113,9 +113,14 @@ def decoded(frames: DataFrame) -> DataFrame:
     return frames.withColumn("_msg", _decode(F.col("payload")))
 
 
+# The largest time in milliseconds that a timestamp, which counts microseconds, can hold.
+MOST_MS = (2**63 - 1) // 1000
+
+
 def typed_access_log(frames: DataFrame) -> DataFrame:
     """Decodable frames as typed rows: ``num`` as int, ``event_time`` from epoch ms."""
     d = decoded(frames).filter("_msg.ok")
+    ms = F.col("_msg.time").try_cast("bigint")
     num_text = F.regexp_replace(F.col("_msg.num"), r"^\s+|\s+$", "")
     return d.select(
         "frame_offset",
@@ -124,7 +129,7 @@ def typed_access_log(frames: DataFrame) -> DataFrame:
         F.col("_msg.type").alias("type"),
         F.col("_msg.api").alias("api"),
         num_text.try_cast("int").alias("num"),
-        F.timestamp_millis(F.col("_msg.time").try_cast("bigint")).alias("event_time"),
+        F.when(ms.between(-MOST_MS, MOST_MS), F.timestamp_millis(ms)).alias("event_time"),
     )
 
 

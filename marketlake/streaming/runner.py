@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import datetime
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.session import prepare, run_folder
@@ -89,17 +89,16 @@ class StreamRun:
                 query.processAllAvailable()
         return self.spark.read.parquet(self.out(name))
 
+    def watermark_ms(self, name: str) -> int:
+        """Event-time watermark that the query ``name`` has reached, in epoch milliseconds (0 if none).
+
+        It comes from the checkpoint, so it also holds after a restart that
+        found nothing new to process.
+        """
+        batches = self.spark.read.text(f"{self.checkpoint(name)}/offsets")
+        return batches.select(F.max(F.get_json_object("value", "$.batchWatermarkMs").cast("long"))).first()[0] or 0
+
     def stop(self) -> None:
         for query in self.queries:
             if query.isActive:
                 query.stop()
-
-
-def final_watermark_ms(query: StreamingQuery) -> int:
-    """Event-time watermark reached by a finished query, in epoch milliseconds (0 if none)."""
-    for progress in reversed(query.recentProgress or []):
-        mark = (progress.get("eventTime") or {}).get("watermark")
-        if mark:
-            ts = datetime.datetime.fromisoformat(mark.replace("Z", "+00:00"))
-            return int(ts.timestamp() * 1000)
-    return 0
