@@ -25,7 +25,7 @@ from marketlake.llm.staging import staged
 CAPACITY = 2048
 END_ID = 0
 _END = np.array([END_ID], dtype="<u4").tobytes()
-SEARCH_STEPS = 10_000  # fillings tried before the best packing so far is taken
+SEARCH_STEPS = 3_000  # fillings tried before the best packing so far is taken
 CHOICES = 4  # fillings kept for one largest piece
 _CACHED_WORDS = 1_000_000
 # Byte-level vocabularies write bytes without a printable Latin-1 character as characters from U+0100 on.
@@ -113,25 +113,28 @@ def _fillings(room: int, counts: np.ndarray, most: int) -> list[tuple[int, ...]]
         return [()]
     found: dict[tuple[int, ...], int] = {}
 
-    def used(chosen: tuple[int, ...], length: int) -> bool:
-        return counts[length] <= chosen.count(length)
+    def largest(chosen: tuple[int, ...], left: int, at: int) -> int:
+        """Place of the largest piece that fits and is left, from place ``at`` down; -1 if none."""
+        at = min(at, int(np.searchsorted(lengths, left, side="right")) - 1)
+        while at >= 0 and counts[lengths[at]] <= chosen.count(int(lengths[at])):
+            at -= 1
+        return at
 
     def complete(chosen: tuple[int, ...], left: int, depth: int) -> None:
-        at = int(np.searchsorted(lengths, left, side="right")) - 1
-        while at >= 0 and used(chosen, int(lengths[at])):
-            at -= 1
-        if at < 0:
-            found.setdefault(tuple(sorted(chosen, reverse=True)), left)
-            return
-        best = int(lengths[at])
-        complete((*chosen, best), left - best, depth)
-        if best == left or depth == 0:
-            return
-        for other in lengths[max(0, at - 6):at][::-1]:  # leave room that another piece may fill exactly
-            if min(found.values()) == 0 and len(found) >= most:
-                return
-            if not used(chosen, int(other)):
-                complete((*chosen, int(other)), left - int(other), depth - 1)
+        at = largest(chosen, left, len(lengths))
+        if depth:  # leave room that another piece may fill exactly
+            for place in range(at, max(-1, at - 7), -1):
+                if found and min(found.values()) == 0 and len(found) >= most:
+                    return
+                n = int(lengths[place])
+                if counts[n] > chosen.count(n):
+                    complete((*chosen, n), left - n, depth - 1)
+        while at >= 0:
+            n = int(lengths[at])
+            times = min(int(counts[n]) - chosen.count(n), left // n)
+            chosen, left = chosen + (n,) * times, left - n * times
+            at = largest(chosen, left, at - 1)
+        found.setdefault(tuple(sorted(chosen, reverse=True)), left)
 
     complete((), room, 2)
     return sorted(found, key=lambda f: (found[f], len(f), [-x for x in f]))[:most]
@@ -149,11 +152,8 @@ def _best_fit(counts: np.ndarray, capacity: int) -> list[tuple[tuple[int, ...],
         chosen, room = [], capacity
         while len(left := left[left <= room]):
             n = int(left[-1])
-            if chosen.count(n) < counts[n]:
-                chosen.append(n)
-                room -= n
-            else:
-                left = left[:-1]
+            times = min(int(counts[n]), room // n)
+            chosen, room, left = chosen + [n] * times, room - n * times, left[:-1]
         times = _times(tuple(chosen), counts)
         for n in chosen:
             counts[n] -= times

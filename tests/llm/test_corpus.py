@@ -195,6 +195,15 @@ def test_bins_hold_every_piece():
     assert sum(t for _, t in exact) == 2
 
 
+def test_many_small_pieces_do_not_widen_the_search():
+    import numpy as np
+
+    counts = np.zeros(2049, dtype=int)
+    counts[1:400], counts[1500:] = 90, 7
+    bins = packing.fill_bins(counts, 2048)
+    assert sum(t for _, t in bins) == math.ceil((counts * np.arange(2049)).sum() / 2048)
+
+
 def test_term_matcher_agrees_with_edit_distance():
     def distance(a, b):
         row = list(range(len(b) + 1))
