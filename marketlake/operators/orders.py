@@ -187,7 +187,7 @@ def enrich_order_wide(joined: DataFrame, dims: dict[str, DataFrame], as_of: str)
     w = lookup(joined, dims["user"], "user_id", {"gender": "user_gender", "birthday": "_birthday"})
     w = w.withColumn(
         "user_age",
-        F.floor(F.datediff(F.lit(as_of).cast("date"), F.expr("try_to_date(_birthday, 'yyyy-MM-dd')")) / 365).cast("int"),
+        F.expr(f"cast(datediff(date'{as_of}', try_to_date(_birthday, 'yyyy-MM-dd')) div 365 as int)"),
     ).drop("_birthday")
     w = lookup(w, dims["province"], "province_id", {
         "name": "province_name", "area_code": "province_area_code",

@@ -14,7 +14,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.operators.joins import broadcast_if_small
 from marketlake.sources.changes import change_order, current_rows
 
 RULE_FIELDS = ["source_table", "operate_type", "sink_type", "sink_table", "sink_columns", "sink_pk", "sink_extend"]
@@ -87,11 +86,12 @@ def rule_history(rule_changes: DataFrame) -> DataFrame:
 def attach_rules(changes: DataFrame, rule_changes: DataFrame) -> DataFrame:
     """Attach the rule in force at each change's time (``ts_ms <= ts * 1000``).
 
-    The rule history is one small row per rule key; it is broadcast after a
-    row-count check and the version is chosen per row with array functions,
-    so the change feed is never shuffled.
+    The rule history has one row per rule key and the version is chosen per
+    row with array functions. The planner broadcasts the history while its
+    measured bytes are few; beyond that the change feed is shuffled and
+    adaptive execution splits its busiest tables.
     """
-    hist = broadcast_if_small(rule_history(rule_changes))
+    hist = rule_history(rule_changes)
     joined = changes.join(
         hist,
         (changes["table"] == hist["source_table"]) & (changes["type"] == hist["operate_type"]),

@@ -1,4 +1,4 @@
-"""Writers: JSON topic folders, partitioned columnar tables and stats tables."""
+"""Writers: partitioned columnar tables and stats tables."""
 
 from __future__ import annotations
 
@@ -31,14 +31,6 @@ def write_raw_and_decoded(catalog: DataFrame, table: str, decoded: DataFrame, pa
     write_partitioned_orc(decoded.withColumn("dt", F.lit(dt).cast("date")), f"{path}/decoded", "dt")
 
 
-def write_json_topic(df: DataFrame, path: str, partition: str | None = None) -> None:
-    """Write rows as JSON lines (a topic stand-in), optionally one folder per ``partition`` value."""
-    writer = df.write.mode("append")
-    if partition:
-        writer = writer.partitionBy(partition)
-    writer.json(path)
-
-
 def append_stats(df: DataFrame, path: str, zone_day_col: str = "stt") -> None:
     """Append summary rows to a stats table partitioned by ``dt``, the day of ``stt``."""
     (df.withColumn("dt", F.to_date(F.substring(F.col(zone_day_col), 1, 10)))
@@ -70,11 +62,6 @@ def publish_table(df: DataFrame, path: str, partition: str | None = None) -> Dat
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def publish_json(table: DataFrame, path: str, partition: str | None = None) -> None:
-    """Publish an already written table as JSON lines to a topic folder."""
-    write_json_topic(table, path, partition)
-
-
 def publish_stats(df: DataFrame, path: str, keys: list[str]) -> DataFrame:
     """Append summary rows to a day-partitioned stats table and read back the latest version per key."""
     append_stats(df, path)

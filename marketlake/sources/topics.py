@@ -7,6 +7,7 @@ messages came from.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,17 +51,26 @@ def read_json_table(spark: SparkSession, raw: DataFrame, schema: str, rowtime_ms
 
 
 def write_topic(df: DataFrame, topic: str, bootstrap: str | None = None, folder: str | None = None) -> None:
-    """Write every row as one JSON message to a topic (Kafka) or a topic folder (files, exactly once per job)."""
-    messages = df.select(F.to_json(F.struct(*df.columns)).alias("value"))
+    """Write every row as one JSON message to a topic (Kafka) or a topic folder (files); see ``write_messages``."""
+    write_messages(df.select(F.to_json(F.struct(*df.columns)).alias("value")), topic, bootstrap, folder)
+
+
+def write_messages(messages: DataFrame, topic: str, bootstrap: str | None = None, folder: str | None = None) -> None:
+    """Write messages (``value``, a JSON text each) to a topic.
+
+    A topic folder gets only the messages that it lacks, counting repeated
+    ones, so a job that runs again after a stop neither loses nor repeats any.
+    Line breaks between JSON tokens become spaces: a line is a message.
+    """
     if bootstrap:
         messages.write.format("kafka").option("kafka.bootstrap.servers", bootstrap).option("topic", topic).save()
         return
     if folder is None:
         raise ValueError("either bootstrap servers or a folder is needed")
-    messages.write.mode("append").text(f"{folder.rstrip('/')}/{topic}")
-
-
-def write_routed(routed: DataFrame, folder: str) -> None:
-    """Write each fact's payload (``data`` only) to the topic folder named by its ``sink_table``."""
-    (routed.filter(F.col("sink_type") == "kafka").select("sink_table", F.to_json("data").alias("value"))
-     .write.mode("append").partitionBy("sink_table").text(folder))
+    lines = messages.select(F.regexp_replace("value", r"[\r\n]+", " ").alias("value"))
+    try:
+        lines = lines.exceptAll(read_topic(messages.sparkSession, topic, folder=folder))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    lines.write.mode("append").text(f"{folder.rstrip('/')}/{topic}")

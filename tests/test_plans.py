@@ -35,3 +35,12 @@ def test_bounce_windows_are_per_device_and_slice(spark, sf0001, capsys):
 def test_rule_lookup_is_a_broadcast_join(spark, sf0001, capsys):
     plan = _plan(routing.route_changes(inputs.db_changes(spark, sf0001), inputs.rule_changes(spark, sf0001)), capsys)
     assert "BroadcastHashJoin" in plan
+
+
+def test_a_busy_device_is_dealt_by_slice_before_the_bounce_window(spark, sf0001, capsys):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(logs.bounces(inputs.log_rows(spark, sf0001)), capsys)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert any("hashpartitioning(mid" in line and "_slice" in line for line in plan.splitlines())
