@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from marketlake import LOCAL_ZONE
 from marketlake.functions.timefmt import local_text, parse_local_text
-from marketlake.sources.changes import current_rows, facts
+from marketlake.sources.changes import ROW_TYPES, change_order, current_rows, facts
 
 MONEY = "decimal(16,2)"
+PAID, CANCELLED = "1002", "1003"  # order status codes
 
 
 def _num(name: str, cast: str):
@@ -262,3 +263,27 @@ def fill_order_wide(target: DataFrame, source: DataFrame) -> DataFrame:
     s = source.select("detail_id", *[F.col(c).alias(f"_src_{c}") for c in cols])
     joined = target.join(s, "detail_id", "left")
     return joined.select("detail_id", *[F.coalesce(F.col(c), F.col(f"_src_{c}")).alias(c) for c in cols])
+
+
+def order_lifecycle(changes: DataFrame) -> DataFrame:
+    """One row per order: its last status, when it was paid or cancelled, and its refunds and comments."""
+    states = changes.filter((F.col("table") == "order_info") & F.col("valid") & F.col("type").isin(*ROW_TYPES))
+    status = F.col("data")["order_status"]
+    states = states.groupBy(F.expr("try_cast(data['id'] as bigint)").alias("order_id")).agg(
+        F.max_by(status, change_order()).alias("order_status"),
+        F.min(F.when(status == PAID, F.col("ts"))).alias("_paid"),
+        F.min(F.when(status == CANCELLED, F.col("ts"))).alias("_cancelled"))
+    refunds = typed_simple_facts(changes, "order_refund_info").groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("refund_count"), F.sum("refund_amount").alias("refund_amount"),
+        F.min("create_time").alias("first_refund_time"))
+    comments = typed_simple_facts(changes, "comment_info").groupBy("order_id").agg(F.count(F.lit(1)).alias("comment_count"))
+    orders = typed_orders(changes).select(F.col("id").alias("order_id"), "user_id", "total_amount", "create_time")
+    return (
+        orders.join(states, "order_id", "left").join(refunds, "order_id", "left").join(comments, "order_id", "left")
+        .select("order_id", "user_id", "total_amount", "create_time", "order_status",
+                F.timestamp_seconds("_paid").alias("paid_time"), F.timestamp_seconds("_cancelled").alias("cancel_time"),
+                (F.col("_paid") - F.unix_seconds("create_time")).alias("pay_seconds"),
+                F.coalesce("refund_count", F.lit(0)).alias("refund_count"),
+                F.coalesce("refund_amount", F.lit(0)).cast("decimal(18,2)").alias("refund_amount"), "first_refund_time",
+                F.coalesce("comment_count", F.lit(0)).alias("comment_count"))
+    )

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import BinaryType, BooleanType, StringType, StructField, StructType
 
+from marketlake.functions.timefmt import MOST_MS
+
 FIELDS = {1: "ip", 2: "time", 3: "type", 4: "api", 5: "num"}
 DECODED_TYPE = StructType(
     [StructField("ok", BooleanType())] + [StructField(n, StringType()) for n in FIELDS.values()]
@@ -113,10 +115,6 @@ def decoded(frames: DataFrame) -> DataFrame:
     return frames.withColumn("_msg", _decode(F.col("payload")))
 
 
-# The largest time in milliseconds that a timestamp, which counts microseconds, can hold.
-MOST_MS = (2**63 - 1) // 1000
-
-
 def typed_access_log(frames: DataFrame) -> DataFrame:
     """Decodable frames as typed rows: ``num`` as int, ``event_time`` from epoch ms."""
     d = decoded(frames).filter("_msg.ok")

@@ -7,7 +7,7 @@ object with at least one key. Change order is ``(ts, offset)``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.jsontext import is_json_object, json_map_text_of
@@ -104,27 +104,27 @@ def field(name: str, cast: str | None = None, source: str = "data") -> Column:
     return F.expr(f"try_cast({source}['{name}'] as {cast})").alias(name)
 
 
-def read_cdc(snapshot: DataFrame, changes: DataFrame, database: str, table: str,
-             databases: list[str] | None = None, tables: list[str] | None = None) -> DataFrame:
-    """An initial snapshot followed by captured changes, in the parsed change format.
+def captured_changes(changes: DataFrame, at: int, tables: list[str] | None = None) -> DataFrame:
+    """The tables' rows at epoch second ``at``, then every later change with the row before and after it.
 
-    Snapshot rows become ``bootstrap-insert`` changes ordered before every
-    captured change; both are restricted to the listed databases and
-    ``database.table`` names.
+    Snapshot rows have ``op`` 'r' and no ``change_offset``. Later changes are
+    taken per row in change order: 'c' creates it, 'u' alters it, 'd' deletes
+    it, and one that leaves it as it was gives nothing. A change without a time
+    counts as earlier than ``at``.
     """
-    snap = snapshot.select(
-        F.lit("snapshot").alias("feed"),
-        (F.monotonically_increasing_id() - F.lit(1 << 62)).alias("change_offset"),
-        F.lit(None).cast("timestamp").alias("recv_ts"),
-        F.lit(database).alias("database"),
-        F.lit(table).alias("table"),
-        F.lit("bootstrap-insert").alias("type"),
-        F.lit(0).cast("long").alias("ts"),
-        F.create_map(*[x for c in snapshot.columns for x in (F.lit(c), F.col(c).cast("string"))]).alias("data"),
-    ).withColumn("valid", F.lit(True))
-    out = snap.unionByName(changes.select(*snap.columns))
-    if databases is not None:
-        out = out.filter(F.col("database").isin(*databases))
     if tables is not None:
-        out = out.filter(F.concat_ws(".", "database", "table").isin(*tables))
-    return out
+        changes = changes.filter(F.col("table").isin(*tables))
+    later = F.coalesce(F.col("ts") >= F.lit(at), F.lit(False))
+    snapshot = current_rows(changes.filter(~later)).select(
+        "source_table", "id", F.lit(None).cast("long").alias("ts"), F.lit(None).cast("long").alias("change_offset"),
+        F.col("data").alias("after"))
+    rows = changes.filter(later & F.col("valid") & F.col("type").isin(*ROW_TYPES, "delete")).select(
+        F.col("table").alias("source_table"), F.col("data")["id"].alias("id"), "ts", "change_offset",
+        F.when(F.col("type") != "delete", F.col("data")).alias("after")).filter(F.col("id").isNotNull())
+    history = Window.partitionBy("source_table", "id").orderBy(F.col("ts").asc_nulls_first(), "change_offset")
+    images = snapshot.unionByName(rows).withColumn("before", F.lag("after").over(history))
+    entries = [F.array_sort(F.map_entries(c)) for c in ("before", "after")]
+    op = (F.when(F.col("change_offset").isNull(), "r").when(F.col("before").isNull(), "c")
+          .when(F.col("after").isNull(), "d").otherwise("u"))
+    return images.filter(~entries[0].eqNullSafe(entries[1])).select(
+        "source_table", "id", op.alias("op"), "change_offset", "before", "after")

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.functions.jsontext import is_json_object, json_map_text_of
+from marketlake.functions.timefmt import MOST_MS, local_date
 
 # Declared schemas of the parts of a log value. Scalars are read as text and
 # cast, so a number sent as text still parses.
@@ -81,6 +83,21 @@ def parse_log_lines(lines: DataFrame, passthrough: tuple[str, ...] = ("recv_ts",
     )
 
 
+def log_objects(lines: DataFrame) -> DataFrame:
+    """The objects ``common``, ``page`` and ``start`` of each log row as maps of text, with its event time.
+
+    ``rowtime`` is ``ts`` in whole seconds and ``dt`` its local date; a row
+    without a usable ``ts`` stays, with nulls. Dirty lines give no row.
+    """
+    names = ["common", "page", "start"]
+    texts = lines.filter(is_json_object(F.col("value"))).select(
+        "log_offset", F.json_tuple("value", *names, "ts").alias(*[f"_{n}" for n in names], "_ts"))
+    typed = texts.select("log_offset", *[json_map_text_of(f"_{n}").alias(n) for n in names],
+                         F.col("_ts").try_cast("bigint").alias("ts"))
+    rowtime = F.when(F.col("ts").between(-MOST_MS, MOST_MS), F.timestamp_seconds(F.floor(F.col("ts") / 1000)))
+    return typed.withColumn("rowtime", rowtime).withColumn("dt", local_date(F.col("rowtime")).cast("date"))
+
+
 def during_time_ms(col: str = "during_time_text"):
     """Page duration read as a number (text allowed); null counts as 0."""
     return F.coalesce(F.expr(f"try_cast(try_cast({col} as decimal(38,6)) as bigint)"), F.lit(0)).cast("long")

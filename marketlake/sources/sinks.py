@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -48,10 +49,30 @@ def compact_stats(spark: SparkSession, path: str, keys: list[str], dt: str | Non
         table = table.filter(F.col("dt") == F.lit(dt).cast("date"))
     staged = f"{path.rstrip('/')}_compact_{uuid.uuid4().hex[:12]}"
     latest_versions(table, keys + ["dt"]).write.mode("overwrite").partitionBy("dt").parquet(staged)
-    (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (spark.read.schema(table.schema).parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy("dt").parquet(path))
 
 
+def extend_table(df: DataFrame, path: str, offset: str, partition: str | None = None) -> DataFrame:
+    """Append the rows of ``df`` whose ``offset`` lies behind the last one in the table; return the table.
+
+    Rows without an offset are written by the first run only.
+    """
+    spark = df.sparkSession
+    new = df
+    try:
+        last = spark.read.schema(df.schema).parquet(path).agg(F.coalesce(F.max(offset), F.lit(-1))).first()[0]
+        new = df.filter(F.col(offset) > F.lit(last))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    writer = new.write.mode("append")
+    if partition:
+        writer = writer.partitionBy(partition)
+    writer.parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def publish_table(df: DataFrame, path: str, partition: str | None = None) -> DataFrame:
     """Write ``df`` as a Parquet table (replacing it) and return the table read back."""
     writer = df.write.mode("overwrite")

@@ -34,22 +34,6 @@ def read_topic(spark: SparkSession, topic: str, bootstrap: str | None = None, fo
     return reader.text(f"{folder.rstrip('/')}/{topic}")
 
 
-def read_json_table(spark: SparkSession, raw: DataFrame, schema: str, rowtime_ms: str, delay: str = "3 seconds",
-                    view: str | None = None) -> DataFrame:
-    """A JSON topic as a typed table with event time ``rowtime`` and a watermark.
-
-    ``rowtime_ms`` names an epoch-millisecond field of ``schema``; the event
-    time keeps whole seconds. Registers ``view`` as a temporary view when given.
-    """
-    typed = raw.select(F.from_json("value", schema).alias("_r")).select("_r.*")
-    typed = typed.withColumn("rowtime", F.timestamp_seconds(F.floor(F.col(rowtime_ms) / 1000)))
-    if raw.isStreaming:
-        typed = typed.withWatermark("rowtime", delay)
-    if view:
-        typed.createOrReplaceTempView(view)
-    return typed
-
-
 def write_topic(df: DataFrame, topic: str, bootstrap: str | None = None, folder: str | None = None) -> None:
     """Write every row as one JSON message to a topic (Kafka) or a topic folder (files); see ``write_messages``."""
     write_messages(df.select(F.to_json(F.struct(*df.columns)).alias("value")), topic, bootstrap, folder)
