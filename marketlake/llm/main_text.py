@@ -215,11 +215,11 @@ class _Page:
                 if block := _SPACE.sub(" ", "".join(parts)).strip():
                     blocks.append(block)
                 parts = []
-        return "\n".join(blocks)
+        return "\n\n".join(blocks)
 
 
 def extract(source: str) -> str:
-    """The page's main text: one line per block, white space inside a block made single."""
+    """The page's main text: blocks parted by two line breaks, white space inside a block made single."""
     page = _Page(source)
     return page.text(page.main_node())
 

@@ -286,6 +286,6 @@ more words.<p>Second &lt;one&gt;, <b>bold</b><br>text.<ul><li>item one<li>item t
 
 
 def test_main_text_leaves_the_surroundings_out():
-    assert extract(PAGE) == "The & title\nFirst paragraph with a link and more words.\nSecond <one>, bold text.\nitem one\nitem two"
+    assert extract(PAGE) == "The & title\n\nFirst paragraph with a link and more words.\n\nSecond <one>, bold text.\n\nitem one\n\nitem two"
     assert extract("") == "" and extract("plain words") == "plain words" and extract("<p>a<div") == "a"
     assert extract("<div>" * 3000 + "deep" + "</div>" * 3000) == "deep"
