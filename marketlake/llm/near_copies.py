@@ -7,7 +7,8 @@ only if they share those shingles in that order. Texts that agree in an entry
 form a group. Each member is aligned with one pivot of its group, never with
 all members. Groups in which some member fails are split by a further entry
 and get new pivots, so unlike texts that share a common passage part while
-similar ones meet again.
+similar ones meet again. This goes on until no group has unlike members or all
+entries are used, when groups no longer split.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 ENTRIES = 12  # sketch entries; texts of similarity 0.8 agree in about half of them
 MINIMA = 3  # shingles in an entry
-LEVELS = 4  # times that a group with unlike members gets a new pivot, each time split by one more entry
+
+
 def shingles(words: np.ndarray) -> np.ndarray:
     """A number for each run of SHINGLE words; a shorter text is one shingle."""
     if not len(words):
@@ -191,14 +193,19 @@ def _near_links(texts: DataFrame) -> DataFrame:
     """Verified links (a, b) between ``texts`` (``id``, ``sketch``, ``text``)."""
     # A group is named by the sketch entries that its members share.
     groups = texts.select("id", "sketch", F.posexplode("sketch").alias("entry", "name"))
+    # Texts that share entries with many others are the least edited of their family and like most of it: they are the best pivots.
+    sizes = groups.groupBy("entry", "name").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    company = groups.select("id", "entry", "name").join(sizes, ["entry", "name"]).groupBy("id").agg(F.sum("n").alias("company"))
+    groups = staged(groups.join(company, "id"), "near-groups")
     checked: DataFrame | None = None
     compared_texts: DataFrame | None = None
-    for level in range(1, LEVELS + 1):
-        draw = F.struct(F.xxhash64("id", F.lit(level)), "id")
+    for level in range(1, ENTRIES + 1):
+        # Each entry draws pivots of its own, so that a text in a large family meets many different ones.
+        draw = F.struct(-F.col("company"), F.xxhash64("id", "entry", F.lit(level)), "id")
         pivots = groups.groupBy("entry", "name").agg(F.min(draw)["id"].alias("pivot"), F.count(F.lit(1)).alias("n")).where("n > 1")
         members = staged(
             groups.join(pivots, ["entry", "name"]).where("id != pivot")
-            .select("entry", "name", "n", F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")), "near-members")
+            .select("entry", "name", "n", "pivot", F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")), "near-members")
         pairs = members.select("a", "b").distinct()
         if compared_texts is None:  # most texts are in no group and need not travel again
             grouped = members.select(F.explode(F.array("a", "b")).alias("id")).distinct()
@@ -211,11 +218,12 @@ def _near_links(texts: DataFrame) -> DataFrame:
             .select("a", "b", _similarities("text_a", "text_b").alias("similarity")), "near-pairs")
         checked = compared if checked is None else checked.unionByName(compared)
         # With two members every pair is done; with more, a failed one may still be like another.
-        mixed = members.where("n > 2").join(checked.where("similarity = 0"), ["a", "b"]).select("entry", "name").distinct()
-        if level == LEVELS or mixed.isEmpty():
+        mixed = members.where("n > 2").join(checked.where("similarity = 0"), ["a", "b"]).select("entry", "name", "pivot").distinct()
+        if level == ENTRIES or mixed.isEmpty():
             break
+        # A pivot has met its whole group and leaves it.
         further = F.get("sketch", (F.col("entry") + level) % ENTRIES)
-        groups = staged(groups.join(mixed, ["entry", "name"], "leftsemi").withColumn("name", F.xxhash64("name", further)), "near-groups")
+        groups = staged(groups.join(mixed, ["entry", "name"]).where("id != pivot").drop("pivot").withColumn("name", F.xxhash64("name", further)), "near-groups")
     return checked.where("similarity > 0").select("a", "b")
 
 

@@ -119,6 +119,24 @@ def test_near_copies_against_all_pairs(spark):
             assert (got[i] == got[j]) == (top(i) == top(j))
 
 
+def test_a_large_family_of_edited_copies_stays_together(spark):
+    rng, base = random.Random(1), prose(7, 200).split()
+    texts, whole = [], []
+    for _ in range(1500):
+        places = {rng.randrange(200) for _ in range(rng.randint(1, 9))}
+        texts.append(" ".join("e%d" % rng.randrange(10**9) if i in places else w for i, w in enumerate(base)))
+        whole.append(sum(1 << i for i in range(196) if places.isdisjoint(range(i, i + 5))))  # shingles without an edit
+    found, waiting = set(), [max(range(1500), key=lambda i: whole[i].bit_count())]
+    while waiting:  # all that links of 0.8 or more connect to the least edited copy
+        found.add(a := waiting.pop())
+        near = [b for b in range(1500) if b not in found and 1.8 * (whole[a] & whole[b]).bit_count() >= 0.8 * 392]
+        found.update(near)
+        waiting += near
+    got = {r.key: r.class_id for r in mark_near_copies(table(spark, [(i, t, "a") for i, t in enumerate(texts)])).collect()}
+    together = Counter(got[i] for i in found).most_common(1)[0][1]
+    assert len(found) > 500 and together >= 0.95 * len(found)
+
+
 def test_near_copies_of_odd_rows(odd):
     got = mark_near_copies(odd).collect()
     assert len(got) == len(ODD)
