@@ -1,60 +1,124 @@
-"""Remove passages that repeat, by overlapping windows of three lines.
+"""Remove passages that repeat, by overlapping windows of lines and of words.
 
-Every three consecutive lines of a document make a window. A window found more
-than once in the corpus stays where it comes first; its later occurrences
-cover lines, and covered lines go.
+Every three consecutive lines of a document make a window. Long lines are also
+searched by runs of RUN words. Of any WITHIN runs in a row the one with the
+least hash is a window, so a repeated passage of RUN + WITHIN - 1 = 50 words
+has the same window wherever it stands; the text from one such window to the
+next is a window too. A window found more than once in the corpus stays where
+it comes first; its later occurrences cover words, and covered words go.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import functools
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType
 
 from marketlake.llm.staging import staged, whole_row
+from marketlake.llm.words import MIX, exact_words, scrambled
 
 LINES = 3
+RUN = 20
+WITHIN = 31
+_FACTORS = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)  # odd, so that they have inverses
+_WINDOWS = (StructType().add("name", ArrayType(LongType())).add("check", ArrayType(LongType()))
+            .add("first", ArrayType(IntegerType())).add("last", ArrayType(IntegerType())))
+_CUT = StructType().add("text", StringType()).add("removed", ArrayType(StructType().add("first", IntegerType()).add("last", IntegerType())))
+
+
+@functools.cache
+def _powers(base: int, bits: int) -> np.ndarray:
+    return np.cumprod(np.r_[np.uint64(1), np.full((1 << bits) - 1, base, dtype=np.uint64)])
+
+
+def _hashes(words: np.ndarray, first: np.ndarray, end: np.ndarray, factor: int) -> np.ndarray:
+    """A number for each run of words from ``first`` up to ``end``, the same wherever the run stands."""
+    bits = len(words).bit_length()
+    sums = np.r_[np.uint64(0), np.cumsum(words * _powers(factor, bits)[:len(words)])]
+    return scrambled((sums[end] - sums[first]) * _powers(pow(factor, -1, 1 << 64), bits)[first] + (end - first).astype(np.uint64) * MIX)
+
+
+def _windows_of(text: str) -> dict[str, np.ndarray]:
+    """The windows of a text: two hashes, and the numbers of the first and last word."""
+    words, _, _, lines = exact_words(text)
+    begins = np.flatnonzero(np.r_[True, lines[1:] != lines[:-1]]) if len(words) else np.empty(0, dtype=np.int64)
+    ends = np.r_[begins[1:], len(words)]
+    marked = words.copy()
+    marked[begins] = scrambled(marked[begins] + MIX)  # lines are equal only if they begin at the same words
+    found = [(marked, begins[:max(0, len(begins) - LINES + 1)], ends[LINES - 1:] if len(begins) >= LINES else begins[:0])]
+    if len(words) >= RUN + WITHIN - 1:
+        at = np.arange(len(words) - RUN + 1)
+        ranks = _hashes(words, at, at + RUN, _FACTORS[0])
+        least = np.lib.stride_tricks.sliding_window_view(ranks, WITHIN).argmin(axis=1)
+        chosen = np.unique(least + np.arange(len(least)))
+        found += [(words, chosen, chosen + RUN), (words, chosen[:-1], chosen[1:] + RUN)]
+    name, check = (np.concatenate([_hashes(w, a, b, factor) for w, a, b in found]).astype(np.int64) for factor in _FACTORS)
+    return {"name": name, "check": check, "first": np.concatenate([a for _, a, _ in found]), "last": np.concatenate([b for _, _, b in found]) - 1}
+
+
+@F.pandas_udf(_WINDOWS)
+def _windows(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    for texts in batches:
+        yield pd.DataFrame([_windows_of(t) for t in texts], columns=["name", "check", "first", "last"])
+
+
+def _without(text: str, firsts: np.ndarray, lasts: np.ndarray) -> tuple[str, list[dict[str, int]]]:
+    """The text without the covered words, and the spans of lines that lost any."""
+    words, starts, ends, lines = exact_words(text)
+    change = np.zeros(len(words) + 1, dtype=np.int64)
+    np.add.at(change, firsts, 1)
+    np.add.at(change, np.asarray(lasts) + 1, -1)
+    gone = np.cumsum(change[:-1]) > 0
+    cut = np.unique(lines[gone])
+    kept: list[str | None] = list(text.split("\n"))
+    for line in cut.tolist():
+        a, b = np.searchsorted(lines, [line, line + 1])
+        left = np.flatnonzero(~gone[a:b]) + a
+        runs = np.split(left, np.flatnonzero(np.diff(left) > 1) + 1) if len(left) else []
+        kept[line] = " ".join(text[starts[r[0]]:ends[r[-1]]] for r in runs) if runs else None
+    spans = np.split(cut, np.flatnonzero(np.diff(cut) > 1) + 1)
+    return "\n".join(x for x in kept if x is not None), [{"first": int(s[0]), "last": int(s[-1])} for s in spans if len(s)]
+
+
+@F.pandas_udf(_CUT)
+def _cut(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+    for texts, firsts, lasts in batches:
+        yield pd.DataFrame([(t, []) if a is None else _without(t, a, b) for t, a, b in zip(texts, firsts, lasts)], columns=["text", "removed"])
 
 
 def remove_repeated_lines(documents: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """Cut lines that an earlier document, or an earlier place in the same one, already has in a window.
+    """Cut what an earlier document, or an earlier place in the same one, already has in a window.
 
     Documents come in the order of ``key``, then of a hash of their text.
     Returns one row per input row: ``row`` (all input columns as a struct),
-    ``clean_text`` and ``removed`` (spans of line numbers from 0, both ends
-    included). Blank lines do not count towards windows, and neither does white
-    space at a line's ends. Texts of fewer than three lines stay as they are;
-    null stays null. Repeated rows are one document and are cut alike.
+    ``clean_text`` and ``removed`` (spans of the numbers, from 0, of lines that
+    went or lost words; both ends included). Blank lines do not count towards
+    windows, and neither does white space between words. Null stays null.
+    Repeated rows are one document and are cut alike.
     """
     rows = documents.select(whole_row(documents).alias("row"))
     body = F.coalesce(F.col(f"row.{text}"), F.lit(""))
-    named = rows.select("row", F.col(f"row.{key}").alias("key"), F.xxhash64(body).alias("version"), F.split(body, "\n").alias("lines"))
-    numbered = F.filter(F.transform("lines", lambda line, i: F.struct(i.alias("at"), F.trim(line).alias("line"))), lambda x: x["line"] != "")
-    filled = named.select("key", "version", numbered.alias("filled")).where(F.size("filled") >= LINES)
-    start = F.col("start")
+    named = rows.select("row", F.col(f"row.{key}").alias("key"), F.xxhash64(body).alias("version"))
     windows = staged(
-        filled.select("key", "version", F.posexplode(F.arrays_zip(
-            F.col("filled").alias("a"), F.slice("filled", 2, F.size("filled")).alias("b"), F.slice("filled", 3, F.size("filled")).alias("c"))).alias("start", "w"))
-        .where("w.c IS NOT NULL")
-        .select("key", "version", "start", F.array("w.a.at", "w.b.at", "w.c.at").alias("covers"),
-                F.xxhash64("w.a.line", "w.b.line", "w.c.line").alias("name"),
-                F.xxhash64(F.lit(1), "w.c.line", "w.b.line", "w.a.line").alias("check")).distinct(), "line-windows")
-    firsts = (windows.groupBy("name", "check")
-              .agg(F.min(F.struct("key", "version", "start")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"))
-    here = F.struct("key", "version") == F.struct("first.key", "first.version")
-    # Lines that a window shares with its own first occurrence stay.
-    shared = F.when(here, F.greatest(F.lit(0), F.col("first.start") + LINES - start)).otherwise(0)
+        named.select("key", "version", _windows(body).alias("w"))
+        .select("key", "version", F.explode(F.arrays_zip("w.name", "w.check", "w.first", "w.last")).alias("w"))
+        .select("key", "version", "w.*"), "line-windows")
+    earliest = (windows.groupBy("name", "check")
+                .agg(F.min(F.struct("key", "version", "first", "last")).alias("kept"), F.count(F.lit(1)).alias("n")).where("n > 1"))
+    here = F.struct("key", "version") == F.struct("kept.key", "kept.version")
+    # Words that a window shares with its own first occurrence stay.
+    begin = F.when(here, F.greatest("first", F.col("kept.last") + 1)).otherwise(F.col("first"))
     covered = (
-        windows.join(firsts, ["name", "check"]).where(~(here & (start == F.col("first.start"))))
-        .select("key", "version", F.explode(F.slice("covers", (shared + 1).cast("int"), F.lit(LINES))).alias("at")).distinct()
-    )
-    in_order = Window.partitionBy("key", "version").orderBy("at")
-    spans = (
-        covered.withColumn("run", F.col("at") - F.row_number().over(in_order))
-        .groupBy("key", "version", "run").agg(F.struct(F.min("at").alias("first"), F.max("at").alias("last")).alias("span"))
-        .groupBy("key", "version").agg(F.sort_array(F.collect_list("span")).alias("removed"))
-        .select(F.col("key").alias("cut_key"), F.col("version").alias("cut_version"), "removed")
+        windows.join(earliest, ["name", "check"]).where(~(here & (F.col("first") == F.col("kept.first"))))
+        .select("key", "version", begin.alias("first"), "last").where("first <= last")
+        .groupBy(F.col("key").alias("cut_key"), F.col("version").alias("cut_version"))
+        .agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     )
-    kept = F.filter("lines", lambda line, i: ~F.exists("removed", lambda s: (i >= s["first"]) & (i <= s["last"])))
-    return named.join(spans, F.col("key").eqNullSafe(F.col("cut_key")) & (F.col("version") == F.col("cut_version")), "left").select(
-        "row", F.when(F.col("removed").isNull(), F.col(f"row.{text}")).otherwise(F.array_join(kept, "\n")).alias("clean_text"),
-        F.coalesce("removed", F.array().cast("array<struct<first:int,last:int>>")).alias("removed"))
+    joined = named.join(covered, F.col("key").eqNullSafe(F.col("cut_key")) & (F.col("version") == F.col("cut_version")), "left")
+    return joined.withColumn("cut", _cut(body, "spans.first", "spans.last")).select(
+        "row", F.when(F.col("spans").isNull(), F.col(f"row.{text}")).otherwise(F.col("cut.text")).alias("clean_text"), "cut.removed")

@@ -40,3 +40,18 @@ def word_numbers(text: str, signs: bool = False) -> np.ndarray:
     place = np.arange(len(points)) - np.repeat(starts, np.diff(starts, append=len(points)))
     sums = np.add.reduceat(points * weights[place % _LONGEST], starts)
     return scrambled(sums[kind[starts] != SPACE if signs else kind[starts] == LETTER])
+
+
+def exact_words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """White-space-separated words as they are written: number, start and end in the text, and line from 0."""
+    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4")
+    kinds, weights = _tables()
+    filled = kinds[np.minimum(points, 1 << 16)] != SPACE
+    edges = np.flatnonzero(np.diff(np.r_[False, filled, False]))
+    starts, ends = edges[::2], edges[1::2]
+    if not len(starts):
+        return np.empty(0, dtype=np.uint64), starts, ends, starts
+    place = np.arange(starts[0], len(points)) - np.repeat(starts, np.diff(starts, append=len(points)))
+    letters = np.where(filled, points, 0)[starts[0]:]
+    sums = np.add.reduceat(letters * weights[place % _LONGEST], starts - starts[0])
+    return scrambled(sums), starts, ends, np.cumsum(points == 10)[starts]

@@ -285,6 +285,18 @@ def test_repeated_windows_stay_once(odd, spark):
     assert looped.clean_text == "a\na\n\na"
 
 
+def test_repeated_passage_inside_a_long_line_goes(spark):
+    shared = prose(1, 120)
+    rows = [(1, prose(2, 60) + " " + shared, "a"), (2, prose(3, 70) + " " + shared + " " + prose(4, 80) + "\nlast line", "a"), (3, prose(5, 300), "a")]
+    got = {r.doc_id: r for r in remove_repeated_lines(table(spark, rows)).select("row.doc_id", "clean_text", "removed").collect()}
+    assert got[1].clean_text == rows[0][1] and got[3].clean_text == rows[2][1]
+    left = got[2].clean_text
+    assert left.startswith(prose(3, 70)) and left.endswith(prose(4, 80) + "\nlast line") and [tuple(s) for s in got[2].removed] == [(0, 0)]
+    words = shared.split()
+    assert not any(" ".join(words[i:i + 50]) in left for i in range(71))
+    assert len(left.split()) <= 152 + 60
+
+
 def test_fingerprints_estimate_what_texts_share(spark):
     a, b = prose(1, 3000), prose(2, 3000)
     rows = spark.createDataFrame([(a, a + " " + b, b), ("", "", ""), ("tiny", "tiny", "text"), (None, "", "x")], "a string, ab string, b string")
