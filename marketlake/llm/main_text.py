@@ -1,7 +1,7 @@
 """Main text of web pages by composite text density.
 
 A page becomes a tree. Menus, adverts, forms and the like go by their element
-or class name. For every node left, the characters per tag, adjusted for
+or class name, unless they hold the page's article. For every node left, the characters per tag, adjusted for
 links, say how text-heavy it is. The subtree whose children's densities sum to
 the most is the main text; only nodes at least as dense as the sparsest one on
 the way from the densest node up to the body can be chosen.
@@ -13,14 +13,15 @@ import html
 import math
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)(?:>|\Z)", re.S)
-_NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_HIDDEN = re.compile(r"\bhidden\b|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+_ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+_NOT_SHOWN = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
 _SPACE = re.compile(r"\s+")
 
 # Elements whose content is not markup.
@@ -40,7 +41,7 @@ CLOSES = {
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}),
     "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "option": ({"option"}, {"select"}),
 }
-# Words of class, id and role names that mark what surrounds an article.
+# Class, id and role names that mark what surrounds an article, alone or joined as in cookie-notice.
 SURROUNDINGS = {
     "ad", "ads", "adbox", "advert", "adverts", "advertisement", "advertising", "sponsor", "sponsored", "promo", "promotion", "banner",
     "nav", "navbar", "navigation", "menu", "breadcrumb", "breadcrumbs", "sidebar", "side", "aside", "footer", "complementary",
@@ -51,13 +52,14 @@ SURROUNDINGS = {
 
 
 def _surrounds(attributes: str) -> bool:
-    if not attributes:
-        return False
-    for found in _NAMES.finditer(attributes):
-        names = (found[2] or found[3] or found[4] or "").lower()
-        if not SURROUNDINGS.isdisjoint(re.split(r"[^a-z0-9]+", names)):
+    """Whether an element is hidden or named as surroundings; has-sidebar and overflow-hidden name a layout."""
+    for found in _ATTRIBUTE.finditer(attributes or ""):
+        name, value = found[1].lower(), (found[2] or found[3] or found[4] or "").lower()
+        if name == "hidden" or (name == "aria-hidden" and value.strip() == "true") or (name == "style" and _NOT_SHOWN.search(value)):
             return True
-    return bool(_HIDDEN.search(attributes))
+        if name in ("class", "id", "role") and any(SURROUNDINGS.issuperset(filter(None, re.split(r"[-_]+", n))) for n in value.split() if n.strip("-_")):
+            return True
+    return False
 
 
 class _Page:
@@ -68,7 +70,9 @@ class _Page:
         self.texts: list[tuple[int, str | None]] = []  # (node, text), or None where a block begins or ends
         self.text_from, self.text_to = [0], [0]
         self.chars, self.elements, self.link_chars, self.links = [0], [0], [0], [0]
+        self.doubtful: list[int] = []  # surroundings by their name
         self._build(source)
+        self._leave_out()
 
     def _open(self, tag: str, parent: int) -> int:
         node = len(self.tags)
@@ -78,13 +82,16 @@ class _Page:
         return node
 
     def _build(self, source: str) -> None:
-        stack, in_link, dropped, at = [0], 0, 0, 0  # dropped: depth of open elements inside one that is left out
-        names: list[str] = []
+        stack, in_link, at = [0], 0, 0
+        inside = [0]  # depths of the open doubtful elements: tags in one do not close what is around it
 
         def close() -> None:
             nonlocal in_link
             node = stack.pop()
-            if self.tags[node] in BLOCKS:
+            if len(stack) == inside[-1]:
+                inside.pop()
+                self.texts.append((node, None))
+            elif self.tags[node] in BLOCKS:
                 self.texts.append((node, None))
             in_link -= self.tags[node] == "a"
             self.text_to[node], self.last[node] = len(self.texts), len(self.tags) - 1
@@ -99,26 +106,14 @@ class _Page:
                     self.link_chars[stack[-1]] += n
 
         while found := _MARKUP.search(source, at):
-            if not dropped:
-                put(source[at:found.start()])
+            put(source[at:found.start()])
             at = found.end()
             tag = (found[2] or "").lower()
             if not tag:
                 continue
             closing = found[1] == "/"
-            if dropped:
-                if closing and tag in names:
-                    while names.pop() != tag:
-                        pass
-                    dropped = len(names)
-                elif not closing and tag not in VOID:
-                    names.append(tag)
-                if not closing and tag in RAW:
-                    names.pop()
-                    at = self._after_raw(source, at, tag)
-                continue
             if closing:
-                if any(self.tags[n] == tag for n in stack[1:]):
+                if any(self.tags[n] == tag for n in stack[max(1, inside[-1]):]):
                     while self.tags[stack[-1]] != tag:
                         close()
                     close()
@@ -126,12 +121,12 @@ class _Page:
             if tag in RAW:
                 at = self._after_raw(source, at, tag)
                 continue
-            if tag in BLOCKS and any(self.tags[n] == "p" for n in stack):
+            if tag in BLOCKS and any(self.tags[n] == "p" for n in stack[inside[-1]:]):
                 while self.tags[stack[-1]] != "p":  # a block ends an open paragraph
                     close()
                 close()
             for_tags, within = CLOSES.get(tag, (set(), set()))
-            for depth in range(len(stack) - 1, 0, -1):
+            for depth in range(len(stack) - 1, inside[-1], -1):
                 if for_tags and self.tags[stack[depth]] in for_tags:
                     while len(stack) > depth:
                         close()
@@ -139,9 +134,8 @@ class _Page:
                 if not for_tags or self.tags[stack[depth]] in within:
                     break
             page_header = tag == "header" and not any(self.tags[n] in ("article", "main") for n in stack)
-            if tag not in ("html", "body", "article", "main") and (tag in DROPPED or page_header or _surrounds(found[3])):
-                if tag not in VOID:
-                    names, dropped = [tag], 1
+            doubtful = tag not in ("html", "body", "article", "main") and (tag in DROPPED or page_header or _surrounds(found[3]))
+            if doubtful and tag in VOID:
                 self.texts.append((stack[-1], None))
                 continue
             if tag in CELLS:
@@ -151,15 +145,39 @@ class _Page:
                     self.texts.append((stack[-1], None))
                 continue
             node = self._open(tag, stack[-1])
-            if tag in BLOCKS:
+            if doubtful:
+                self.doubtful.append(node)
+                inside.append(len(stack))
+            if doubtful or tag in BLOCKS:
                 self.texts.append((node, None))
             in_link += tag == "a"
             stack.append(node)
-        if not dropped:
-            put(source[at:])
+        put(source[at:])
         while stack:
             close()
 
+    def _leave_out(self) -> None:
+        """Empty the doubtful elements, but none that holds the longest article or, on a page without one, most of the text."""
+        if not self.doubtful:
+            return
+        before = [0, *accumulate(self.chars)]
+
+        def size(n: int) -> int:
+            return before[self.last[n] + 1] - before[n]
+
+        article = max((n for n, tag in enumerate(self.tags) if tag in ("article", "main")), key=size, default=0)
+        if not size(article):
+            article = 0
+        gone = -1  # last node left out so far
+        for n in self.doubtful:
+            if n <= gone or (n < article <= self.last[n] if article else 2 * size(n) > before[-1]):
+                continue
+            gone = self.last[n]
+            for column in (self.chars, self.elements, self.link_chars, self.links):
+                column[n:gone + 1] = [0] * (gone + 1 - n)
+            for at in range(self.text_from[n], self.text_to[n]):
+                self.texts[at] = (n, None)
+
     @staticmethod
     def _after_raw(source: str, at: int, tag: str) -> int:
         end = re.compile(rf"</{tag}\b[^>]*>?", re.I).search(source, at)

@@ -319,3 +319,12 @@ def test_main_text_leaves_the_surroundings_out():
     assert extract(PAGE) == "The & title\n\nFirst paragraph with a link and more words.\n\nSecond <one>, bold text.\n\nitem one\n\nitem two"
     assert extract("") == "" and extract("plain words") == "plain words" and extract("<p>a<div") == "a"
     assert extract("<div>" * 3000 + "deep" + "</div>" * 3000) == "deep"
+
+
+@pytest.mark.parametrize("wrapper", [
+    'div class="layout has-sidebar"', 'div style="overflow:hidden"', 'div class="overflow-hidden"', 'div class="sidebar"', 'form id="search"', 'div hidden'])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_a_wrapper_does_not_empty_the_page(wrapper, tag):
+    text, name = prose(1, 80), wrapper.split()[0]
+    page = f'<body><nav><a href="/">Menu</a></nav><{wrapper}><{tag}><p>{text}</p></{tag}><div class="ad">Buy this</div></{name}><p hidden>Not shown</p></body>'
+    assert extract(page) == text
