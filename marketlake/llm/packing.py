@@ -25,7 +25,7 @@ from marketlake.llm.staging import staged
 CAPACITY = 2048
 END_ID = 0
 _END = np.array([END_ID], dtype="<u4").tobytes()
-SEARCH_STEPS = 3_000  # fillings tried before the best packing so far is taken
+SEARCH_STEPS = 3_000  # fillings tried after the first complete packing before the best so far is taken
 CHOICES = 4  # fillings kept for one largest piece
 _CACHED_WORDS = 1_000_000
 # Byte-level vocabularies write bytes without a printable Latin-1 character as characters from U+0100 on.
@@ -166,9 +166,10 @@ def fill_bins(counts: np.ndarray, capacity: int, steps: int = SEARCH_STEPS) -> l
 
     The best-fit packing is the first to beat. The search goes depth first:
     the largest piece left is completed by its best filling, as often as the
-    counts allow. Waste that rules out beating the best packing so far prunes a
-    branch; then the latest other filling is tried. It ends when the packing
-    needs no more bins than the total length demands, or after ``steps`` fillings.
+    counts allow. The first packing is always completed. From then on, waste that
+    rules out beating the best packing so far prunes a branch; then the latest
+    other filling is tried. It ends when the packing needs no more bins than the
+    total length demands, or ``steps`` fillings after the first packing.
     """
     counts = counts.astype(np.int64).copy()
     total = int((counts * np.arange(len(counts))).sum())
@@ -194,20 +195,24 @@ def fill_bins(counts: np.ndarray, capacity: int, steps: int = SEARCH_STEPS) -> l
             for n in lengths:
                 counts[n] += times
             bins, waste = bins - times, waste - times * (capacity - sum(lengths))
-            if others:
+            if others and waste <= (best_bins - 1) * capacity - total:
                 apply(lengths[0], others)
                 return True
         return False
 
-    for _ in range(steps):
+    completed, tried = False, 0
+    while tried < steps:
+        tried += completed
         left = np.flatnonzero(counts)
         if best_bins == -(-total // capacity):
             break
-        if waste > (best_bins - 1) * capacity - total:
+        if completed and waste > (best_bins - 1) * capacity - total:
             if not retract():
                 break
         elif not len(left):
-            best, best_bins = [(lengths, times) for lengths, times, _ in trail], bins
+            completed = True
+            if bins < best_bins:
+                best, best_bins = [(lengths, times) for lengths, times, _ in trail], bins
         else:
             largest = int(left[-1])
             counts[largest] -= 1

@@ -211,6 +211,8 @@ def test_bins_hold_every_piece():
     assert sum(t for _, t in bins) <= len(first_fit)
     exact = packing.fill_bins(np.bincount([60, 50, 30, 20, 20, 20], minlength=101), 100)  # largest first needs three
     assert sum(t for _, t in exact) == 2
+    first = packing.fill_bins(np.bincount([60, 50, 30, 20, 20, 20], minlength=101), 100, steps=1)  # completed whatever the limit
+    assert sum(t for _, t in first) == 2
 
 
 def test_many_small_pieces_do_not_widen_the_search():
