@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.exact_copies import mark_exact_copies
 from marketlake.llm.importance import resample
+from marketlake.llm.language_model import score_texts
 from marketlake.llm.main_text import main_text
 from marketlake.llm.near_copies import mark_near_copies
 from marketlake.llm.packing import pack_documents
@@ -70,6 +71,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document; a seventh of them is held out of learning to measure the model."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text", (~held_out).alias("learns"))
+    return score_texts(documents, "learns", ["doc_id"]).select(
+        "row.doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score").select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of the sources at weights 1, 2, 3, repeating, takes."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
