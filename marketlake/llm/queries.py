@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.llm.collocations import mine_phrases
 from marketlake.llm.exact_copies import mark_exact_copies
 from marketlake.llm.importance import resample
 from marketlake.llm.language_model import score_texts
@@ -80,6 +81,11 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
+def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, the 2,000 phrases of two or three words that hold together best."""
+    return mine_phrases(read_table(spark, data_dir, "documents"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of the sources at weights 1, 2, 3, repeating, takes."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
