@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from marketlake.llm.staging import staged
 from marketlake.llm.words import MIX, scrambled
 
-BATCH_BYTES = 12 << 20
+BATCH_BYTES = 6 << 20
 _STEP = 1 << 17  # words whose letters are added up at once
 LETTER, BLANK, BREAK = 0, 1, 2
 
