@@ -42,11 +42,23 @@ def sketch(text: str) -> np.ndarray:
     return np.unique(low) if len(low) else hashes.min(keepdims=True)
 
 
+def printed(numbers: np.ndarray) -> str:
+    """A sketch as fixed-width hexadecimal numbers in rising order."""
+    return "".join([f"{h:0{_DIGITS}x}" for h in numbers.tolist()])
+
+
+def alike(left: np.ndarray, right: np.ndarray) -> float:
+    """Share of common numbers in either sketch (0 to 1); 1 for two empty ones."""
+    common = len(np.intersect1d(left, right, assume_unique=True))
+    either = len(left) + len(right) - common
+    return common / either if either else 1.0
+
+
 @F.pandas_udf(StringType())
 def fingerprint(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    """A text's sketch as fixed-width hexadecimal numbers in rising order; null counts as empty."""
+    """A text's sketch, printed; null counts as empty."""
     for texts in batches:
-        yield pd.Series(["".join([f"{h:0{_DIGITS}x}" for h in sketch(t or "").tolist()]) for t in texts], dtype=object)
+        yield pd.Series([printed(sketch(t or "")) for t in texts], dtype=object)
 
 
 def hashes(column: Column) -> Column:
