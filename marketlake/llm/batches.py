@@ -30,8 +30,8 @@ def byte_kinds(blanks: bytes, breaks: bytes = b"") -> np.ndarray:
     return kinds
 
 
-def lower_words(data: bytes, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words of UTF-8 text that is in lower case: a 64-bit number, the start and the end of each."""
+def byte_words(data: bytes, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words of UTF-8 text as they are written: a 64-bit number, the start and the end of each."""
     letters = np.frombuffer(data, dtype=np.uint8)
     filled = kinds[letters] == LETTER
     edges = np.flatnonzero(np.diff(np.r_[False, filled, False]))
@@ -48,8 +48,8 @@ def lower_words(data: bytes, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 
 def joined(texts: Sequence[bytes]) -> tuple[bytes, np.ndarray]:
-    """The texts in lower case (A to Z) with a line break after each, and where each one ends."""
-    return b"\n".join([*texts, b""]).lower(), np.cumsum([len(t) + 1 for t in texts], dtype=np.int64)
+    """The texts with a line break after each, and where each one ends."""
+    return b"\n".join([*texts, b""]), np.cumsum([len(t) + 1 for t in texts], dtype=np.int64)
 
 
 def packed(numbers: np.ndarray) -> bytes:
@@ -85,12 +85,12 @@ def totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return distinct, np.bincount(place, weights=counts, minlength=len(distinct)).astype(np.uint64), place
 
 
-def in_batches(rows: DataFrame, within: str, spread: Sequence[Column | str], multiple: int = 1) -> DataFrame:
-    """Add ``batch`` and ``batches`` (a multiple of ``multiple``) to rows with a binary ``text``.
+def in_batches(rows: DataFrame, within: str, spread: Sequence[Column | str], multiple: int = 1, text: str = "text") -> DataFrame:
+    """Add ``batch`` and ``batches`` (a multiple of ``multiple``) to rows, sized by their ``text``.
 
     Each value of ``within``, which has no nulls, gets batches of its own, as many as its bytes need.
     """
-    need = F.ceil(F.sum(F.octet_length("text") + 64) / (BATCH_BYTES * multiple)) * multiple
+    need = F.ceil(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + 64) / (BATCH_BYTES * multiple)) * multiple
     sizes = staged(rows.groupBy(F.col(within).alias("sized")).agg(need.cast("long").alias("batches")), "batch-sizes")
     return rows.join(sizes, F.col(within) == F.col("sized")).drop("sized").withColumn(
         "batch", F.pmod(F.xxhash64(*spread), F.col("batches")))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.batches import (
-    BREAK, byte_kinds, in_batches, joined, lower_words, packed, packed_sorted, ranges, totals, unpacked, unpacked_sorted)
+    BREAK, byte_kinds, byte_words, in_batches, joined, packed, packed_sorted, ranges, totals, unpacked, unpacked_sorted)
 from marketlake.llm.staging import staged
 from marketlake.llm.words import MIX, scrambled
 
@@ -90,8 +90,8 @@ def from_filter(slots: bytes, remainders: bytes, further: bytes, counts: bytes)
 
 def _ask(group: pa.Table) -> pa.Table:
     """The batch's distinct words with their counts."""
-    data, _ = joined(group["text"].to_pylist())
-    numbers, starts, ends = lower_words(data, _KINDS)
+    data = joined(group["text"].to_pylist())[0].lower()
+    numbers, starts, ends = byte_words(data, _KINDS)
     keys, first, counts = np.unique(numbers, return_index=True, return_counts=True)
     words = [data[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
     lang, batch, parts = (group[c][0].as_py() for c in ("lang", "batch", "batches"))
@@ -131,7 +131,7 @@ def _answer(least: int, group: pa.Table) -> pa.Table:
 def _count_phrases(bits: int, texts: pa.Table, answers: pa.Table) -> pa.Table:
     """The batch's phrases of numbered words as filters, one per range."""
     data, _ = joined(texts["text"].to_pylist())
-    numbers, starts, _ = lower_words(data, _KINDS)
+    numbers, starts, _ = byte_words(data.lower(), _KINDS)
     found = answers.sort_by("range")["ids"].to_pylist()
     ids = np.concatenate([unpacked(i) for i in found])[np.unique(numbers, return_inverse=True)[1]] if found else numbers
     piece = np.searchsorted(np.flatnonzero(_KINDS[np.frombuffer(data, dtype=np.uint8)] == BREAK), starts)

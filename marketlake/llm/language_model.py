@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructType
 
 from marketlake.llm.batches import (
-    byte_kinds, in_batches, joined, lower_words, packed, packed_sorted, ranges, totals, unpacked, unpacked_sorted)
+    byte_kinds, byte_words, in_batches, joined, packed, packed_sorted, ranges, totals, unpacked, unpacked_sorted)
 from marketlake.llm.staging import staged
 from marketlake.llm.words import MIX, scrambled
 
@@ -38,7 +38,7 @@ _ANSWERED = "batch long, size int, range long, counts binary, remaining binary,
 def _tokens(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of all texts, each text closed by _END, and the number of tokens per text."""
     data, ends = joined(texts)
-    numbers, starts, _ = lower_words(data, _KINDS)
+    numbers, starts, _ = byte_words(data.lower(), _KINDS)
     text = np.searchsorted(ends, starts, side="right")
     tokens = np.full(len(numbers) + len(texts), _END, dtype=np.uint64)
     tokens[np.arange(len(numbers)) + text] = numbers
