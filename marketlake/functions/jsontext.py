@@ -22,36 +22,33 @@ def _as_array(text: Column) -> Column:
     return wrapped.try_cast("array<variant>")
 
 
-def json_map_text(value: str, path: str) -> Column:
-    """Object at ``path`` of a JSON document as ``map<string,string>``; ``value`` names the text column.
+# From where the last match ended: anything but numbers, strings as a whole, then a number.
+_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+_MARK = "\x01"
 
-    Strings come unquoted, numbers as written, nested values as JSON text and
-    null stays null. ``from_json`` writes large floats in exponent form; those
-    few values are taken from the exact Variant decoding instead.
+
+def marked_numbers(text: Column) -> Column:
+    """JSON text whose numbers are strings that begin with a control character.
+
+    Spark's JSON functions read a number and write it anew, so ``100.10`` would
+    come out as ``100.1`` and ``1e5`` as ``100000.0``. As strings they keep
+    their form; ``as_written`` takes the mark off what was read.
     """
-    parsed = F.from_json(F.col(value), f"struct<{path}: map<string,string>>")[path]
-    exact = F.expr(f"cast(try_parse_json(`{value}`):{path} as map<string,string>)")
-    return F.transform_values(
-        parsed,
-        lambda k, v: F.when(
-            v.rlike("^-?[0-9.]+E[-+]?[0-9]+$"),
-            _with_point(exact[k]),
-        ).otherwise(v),
-    )
+    return F.regexp_replace(text, _NUMBER, r'$1"\\u0001$2"')
 
 
-def _with_point(v: Column) -> Column:
-    return F.when(v.contains("."), v).otherwise(F.concat(v, F.lit(".0")))
+def as_written(value: Column) -> Column:
+    """A value read from marked JSON text, with its numbers as they were sent, also inside nested values."""
+    return (F.when(value.startswith(_MARK), F.substring(value, 2, 1 << 30))
+            .when(value.contains(r'"\u0001'), F.regexp_replace(value, r'"\\u0001([^"]*)"', "$1"))
+            .otherwise(value))
 
 
 def json_map_text_of(text: str) -> Column:
-    """A JSON object held in column ``text`` as ``map<string,string>`` (see ``json_map_text``).
+    """A marked JSON object held in column ``text`` as ``map<string,string>``; null unless it is an object.
 
-    Null unless the text is an object; values follow the same rules.
+    Strings come unquoted, numbers as written, nested values as JSON text and
+    null stays null.
     """
     parsed = F.from_json(F.col(text), "map<string,string>")
-    exact = F.expr(f"cast(try_parse_json(`{text}`) as map<string,string>)")
-    return F.when(F.col(text).rlike(r"^\s*\{"), F.transform_values(
-        parsed,
-        lambda k, v: F.when(v.rlike("^-?[0-9.]+E[-+]?[0-9]+$"), _with_point(exact[k])).otherwise(v),
-    ))
+    return F.when(F.col(text).rlike(r"^\s*\{"), F.transform_values(parsed, lambda _, value: as_written(value)))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.jsontext import is_json_object, json_map_text_of
+from marketlake.functions.jsontext import as_written, is_json_object, json_map_text_of, marked_numbers
 
 ENVELOPE_SCHEMA = "struct<database: string, table: string, type: string, ts: string>"
 ROW_TYPES = ["insert", "bootstrap-insert", "update"]
@@ -31,15 +31,15 @@ def parse_changes(raw: DataFrame, feed: str, offset_col: str = "change_offset",
         F.col(offset_col).alias("change_offset"),
         "recv_ts",
         "value",
-        F.json_tuple("value", "database", "table", "type", "ts", "data").alias(
+        F.json_tuple(marked_numbers(F.col("value")), "database", "table", "type", "ts", "data").alias(
             "database", "table", "type", "_ts", "_data"),
     )
     data = F.when(is_json_object(F.col("value")), json_map_text_of("_data"))
     # A one-element inline is a generator too: the payload map is built once
     # per row even though several later expressions use it.
     out = env.select(
-        "feed", "change_offset", "recv_ts", *(["value"] if keep_value else []), "database", "table", "type",
-        F.expr("try_cast(_ts as bigint)").alias("ts"),
+        "feed", "change_offset", "recv_ts", *(["value"] if keep_value else []),
+        *[as_written(F.col(c)).alias(c) for c in ("database", "table", "type")], as_written(F.col("_ts")).try_cast("bigint").alias("ts"),
         F.inline(F.array(F.struct(data.alias("data")))),
     )
     valid = (

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.jsontext import is_json_object, json_map_text_of
+from marketlake.functions.jsontext import as_written, is_json_object, json_map_text_of, marked_numbers
 from marketlake.functions.timefmt import MOST_MS, local_date
 
 # Declared schemas of the parts of a log value. Scalars are read as text and
@@ -91,9 +91,9 @@ def log_objects(lines: DataFrame) -> DataFrame:
     """
     names = ["common", "page", "start"]
     texts = lines.filter(is_json_object(F.col("value"))).select(
-        "log_offset", F.json_tuple("value", *names, "ts").alias(*[f"_{n}" for n in names], "_ts"))
+        "log_offset", F.json_tuple(marked_numbers(F.col("value")), *names, "ts").alias(*[f"_{n}" for n in names], "_ts"))
     typed = texts.select("log_offset", *[json_map_text_of(f"_{n}").alias(n) for n in names],
-                         F.col("_ts").try_cast("bigint").alias("ts"))
+                         as_written(F.col("_ts")).try_cast("bigint").alias("ts"))
     rowtime = F.when(F.col("ts").between(-MOST_MS, MOST_MS), F.timestamp_seconds(F.floor(F.col("ts") / 1000)))
     return typed.withColumn("rowtime", rowtime).withColumn("dt", local_date(F.col("rowtime")).cast("date"))
 

@@ -29,6 +29,11 @@ def topic_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.parquet(path)
 
 
+def batch_folder(path: str, batch_id: int) -> str:
+    """Where a table keeps the rows of one micro-batch; a batch that runs again replaces them."""
+    return f"{path}/batch_id={batch_id}"
+
+
 def folder_stream(spark: SparkSession, path: str) -> DataFrame:
     """Rows appended to a Parquet sink folder, read as a stream."""
     schema = spark.read.parquet(path).schema
@@ -82,21 +87,32 @@ class StreamRun:
         writer = df.writeStream.foreachBatch(fn).option("checkpointLocation", self.checkpoint(name))
         return self._run(self._trigger(writer))
 
-    def read(self, name: str) -> DataFrame:
-        """Sink output so far; continuous queries first process what is available."""
+    def settle(self) -> None:
+        """Let continuous queries process what is available."""
         for query in self.queries:
             if query.isActive:
                 query.processAllAvailable()
+
+    def read(self, name: str) -> DataFrame:
+        """Sink output so far; continuous queries first process what is available."""
+        self.settle()
         return self.spark.read.parquet(self.out(name))
 
-    def watermark_ms(self, name: str) -> int:
-        """Event-time watermark that the query ``name`` has reached, in epoch milliseconds (0 if none).
+    def progress(self, name: str) -> tuple[int, int]:
+        """Last micro-batch of the query ``name`` and the event-time watermark it has reached, in epoch milliseconds (0 if none).
 
-        It comes from the checkpoint, so it also holds after a restart that
+        Both come from the checkpoint, so they also hold after a restart that
         found nothing new to process.
         """
-        batches = self.spark.read.text(f"{self.checkpoint(name)}/offsets")
-        return batches.select(F.max(F.get_json_object("value", "$.batchWatermarkMs").cast("long"))).first()[0] or 0
+        batches = self.spark.read.text(f"{self.checkpoint(name)}/offsets").select(
+            F.regexp_extract(F.input_file_name(), r"(\d+)$", 1).cast("long").alias("batch"),
+            F.get_json_object("value", "$.batchWatermarkMs").cast("long").alias("mark"))
+        last, mark = batches.agg(F.max("batch"), F.max("mark")).first()
+        return last or 0, mark or 0
+
+    def watermark_ms(self, name: str) -> int:
+        """Event-time watermark that the query ``name`` has reached (see ``progress``)."""
+        return self.progress(name)[1]
 
     def stop(self) -> None:
         for query in self.queries:
