@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators.logs import repair_new_visitor
 from marketlake.session import prepare
+from marketlake.sources import sinks
 from marketlake.sources.changes import parse_changes
 from marketlake.sources.logs import parse_log_lines
 from marketlake.sources.tables import read_table, spread
@@ -43,3 +44,14 @@ def parse_all_changes(spark: SparkSession, data_dir: str, keep_value: bool = Fal
     db = parse_changes(spread(read_table(spark, data_dir, "db_changes")), "db", keep_value=keep_value)
     cat = parse_changes(read_table(spark, data_dir, "catalog_changes"), "catalog", keep_value=keep_value)
     return db.unionByName(cat)
+
+
+def change_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Valid business and catalog changes, parsed once into one table partitioned by source table.
+
+    For jobs that join several source tables: each of their scans then reads
+    the partition of its own table instead of parsing both topics again.
+    """
+    parsed = parse_all_changes(spark, data_dir).filter("valid")
+    table = sinks.publish_table(parsed, sinks.job_folder(spark, "changes"), "table")
+    return table.filter("feed = 'db'"), table.filter("feed = 'catalog'")

@@ -36,8 +36,7 @@ def visitor_stats_daily(spark: SparkSession, data_dir: str, version_ts: int = 0)
 
 
 def _product_measures(spark: SparkSession, data_dir: str, as_of: str) -> tuple[DataFrame, dict]:
-    db = inputs.db_changes(spark, data_dir)
-    catalog = inputs.catalog_changes(spark, data_dir)
+    db, catalog = inputs.change_tables(spark, data_dir)
     # Wide rows feed both the order measures and the payment join: write them once.
     wide = sinks.publish_table(orders.order_wide(db, catalog, as_of), sinks.job_folder(spark, "wide_for_products"))
     pay = orders.payment_wide(orders.typed_payments(db), wide)
@@ -68,14 +67,14 @@ def product_stats_daily(spark: SparkSession, data_dir: str, version_ts: int = 0,
 def province_stats_job(spark: SparkSession, data_dir: str, version_ts: int = 0, as_of: str = "2024-03-04",
                        out_dir: str | None = None) -> DataFrame:
     """Ten-second order count and amount per province, in the stats table."""
-    wide = orders.order_wide(inputs.db_changes(spark, data_dir), inputs.catalog_changes(spark, data_dir), as_of)
+    wide = orders.order_wide(*inputs.change_tables(spark, data_dir), as_of)
     rows = stats.province_stats(wide, stats.TEN_SECONDS, version_ts)
     return _stats_table(rows, spark, "province_stats", ["stt", "province_id"], out_dir)
 
 
 def province_stats_daily(spark: SparkSession, data_dir: str, version_ts: int = 0, as_of: str = "2024-03-04") -> DataFrame:
     """Daily order count and amount per province."""
-    wide = orders.order_wide(inputs.db_changes(spark, data_dir), inputs.catalog_changes(spark, data_dir), as_of)
+    wide = orders.order_wide(*inputs.change_tables(spark, data_dir), as_of)
     return stats.province_stats(wide, DAY, version_ts)
 
 
@@ -109,7 +108,7 @@ def daily_gmv(spark: SparkSession, data_dir: str, date: int = 20240301, as_of: s
     Only the order measures feed ``order_amount``, so the statistics are built
     from the wide order rows alone.
     """
-    wide = orders.order_wide(inputs.db_changes(spark, data_dir), inputs.catalog_changes(spark, data_dir), as_of)
+    wide = orders.order_wide(*inputs.change_tables(spark, data_dir), as_of)
     m = stats.product_fact_measures(wide=wide)
     rows = stats.product_stats(m, stats.TEN_SECONDS).select(
         *stats.window_text(), "sku_id", "order_amount", F.lit(0).cast("long").alias("ts"))

@@ -1,6 +1,6 @@
 """Physical-plan properties the jobs rely on at scale."""
 
-from marketlake.operators import logs, routing
+from marketlake.operators import logs, orders, routing
 from marketlake.plans import analysis, inputs, summaries, warehouse
 
 
@@ -44,3 +44,11 @@ def test_a_busy_device_is_dealt_by_slice_before_the_bounce_window(spark, sf0001,
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert any("hashpartitioning(mid" in line and "_slice" in line for line in plan.splitlines())
+
+
+def test_wide_orders_read_each_source_table_from_its_own_partition(spark, sf0001, capsys):
+    db, catalog = inputs.change_tables(spark, sf0001)
+    plan = _plan(orders.order_wide(db, catalog, "2024-03-04"), capsys)
+    scans = [line for line in plan.splitlines() if line.startswith("PartitionFilters:")]
+    assert scans and all("table#" in line and " = " in line for line in scans)
+    assert "json" not in plan.lower()

@@ -41,3 +41,21 @@ def test_only_the_repaired_flag_changes(spark):
     df = spark.createDataFrame([(v, "0") for v in values], "value string, is_new string")
     assert [r[0] for r in df.select(repaired_record()).collect()] == [
         '{"is_new":"1","common":{"ar":"1","is_new": "0"}}', '{"common":{"is_new":"0","mid":"m"}}']
+
+
+def test_a_topic_with_offsets_takes_only_later_messages(spark, tmp_path, capsys):
+    def write(rows):
+        df = spark.createDataFrame(rows, "at long, value string")
+        write_messages(df, "t", folder=str(tmp_path), offset="at")
+    write([])
+    assert _messages(spark, tmp_path, "t") == []
+    write([(0, '{"a":1}'), (1, '{"a":1}')])
+    write([(0, '{"a":1}'), (1, '{"a":1}'), (5, '{"a":1}'), (7, '{"b":2}')])  # equal to an old message, but a new one
+    write([(9, '{"a":1}')])
+    write([(9, '{"a":1}')])
+    assert _messages(spark, tmp_path, "t") == ['{"a":1}'] * 4 + ['{"b":2}']
+    # Made-up traces of a stopped write: a range without its note.
+    (tmp_path / "t" / "from=10").mkdir()
+    (tmp_path / "t" / "from=10" / "part-0.txt").write_text('{"half":1}\n')
+    write([(9, '{"a":1}'), (12, '{"half":1}'), (13, '{"c":3}')])
+    assert _messages(spark, tmp_path, "t") == ['{"a":1}'] * 4 + ['{"b":2}', '{"c":3}', '{"half":1}']
