@@ -32,25 +32,56 @@ def write_raw_and_decoded(catalog: DataFrame, table: str, decoded: DataFrame, pa
     write_partitioned_orc(decoded.withColumn("dt", F.lit(dt).cast("date")), f"{path}/decoded", "dt")
 
 
+def read_if_present(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one if nothing has been written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def append_stats(df: DataFrame, path: str, zone_day_col: str = "stt") -> None:
     """Append summary rows to a stats table partitioned by ``dt``, the day of ``stt``."""
+    finish_rewrites(df.sparkSession, path)
     (df.withColumn("dt", F.to_date(F.substring(F.col(zone_day_col), 1, 10)))
        .write.mode("append").partitionBy("dt").parquet(path))
 
 
 def compact_stats(spark: SparkSession, path: str, keys: list[str], dt: str | None = None) -> None:
-    """Rewrite ``dt`` partitions to their latest version per key (dynamic overwrite).
+    """Rewrite ``dt`` partitions to their latest version per key.
 
-    The partitions are read, reduced and written through a separate folder
-    first, so a lost executor never leaves a half-overwritten partition.
+    The new partitions are first written in full beside the table and noted.
+    Only then do they replace the old ones, which takes a moment in which a
+    stop would leave a partition empty: the next job that compacts the table
+    or appends to it finds the note and puts the rows in place.
     """
+    finish_rewrites(spark, path)
     table = spark.read.parquet(path)
     if dt is not None:
         table = table.filter(F.col("dt") == F.lit(dt).cast("date"))
-    staged = f"{path.rstrip('/')}_compact_{uuid.uuid4().hex[:12]}"
-    latest_versions(table, keys + ["dt"]).write.mode("overwrite").partitionBy("dt").parquet(staged)
-    (spark.read.schema(table.schema).parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("dt").parquet(path))
+    name = uuid.uuid4().hex[:12]
+    latest_versions(table, keys + ["dt"]).write.partitionBy("dt").parquet(f"{_beside(path)}/{name}")
+    _note(spark, path, name, False)
+    finish_rewrites(spark, path)
+
+
+def _beside(path: str) -> str:
+    return f"{path.rstrip('/')}_rewrites"
+
+
+def _note(spark: SparkSession, path: str, name: str, done: bool) -> None:
+    spark.createDataFrame([(name, done)], "name string, done boolean").coalesce(1).write.mode("append").parquet(f"{_beside(path)}/notes")
+
+
+def finish_rewrites(spark: SparkSession, path: str) -> None:
+    """Put rewritten partitions in place that are noted as complete but not as done."""
+    notes = read_if_present(spark, f"{_beside(path)}/notes", "name string, done boolean")
+    for row in notes.groupBy("name").agg(F.max("done").alias("done")).filter("not done").collect():
+        rewritten = spark.read.parquet(f"{_beside(path)}/{row.name}")
+        rewritten.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(path)
+        _note(spark, path, row.name, True)
 
 
 def extend_table(df: DataFrame, path: str, offset: str, partition: str | None = None) -> DataFrame:
@@ -60,12 +91,9 @@ def extend_table(df: DataFrame, path: str, offset: str, partition: str | None =
     """
     spark = df.sparkSession
     new = df
-    try:
-        last = spark.read.schema(df.schema).parquet(path).agg(F.coalesce(F.max(offset), F.lit(-1))).first()[0]
-        new = df.filter(F.col(offset) > F.lit(last))
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
+    last = read_if_present(spark, path, df.schema).agg(F.max(offset), F.count(F.lit(1))).first()
+    if last[1]:
+        new = df.filter(F.col(offset) > F.lit(-1 if last[0] is None else last[0]))
     writer = new.write.mode("append")
     if partition:
         writer = writer.partitionBy(partition)

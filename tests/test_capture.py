@@ -87,3 +87,36 @@ def test_compaction_touches_one_day_and_keeps_the_latest(spark, sf0001, tmp_path
     table = spark.read.parquet(f"{tmp_path}/stats").filter("dt = '2024-02-29'")
     assert table.count() == table.select("stt", "keyword", "source").distinct().count()
     assert {r.ts for r in table.select("ts").distinct().collect()} == {2}
+
+
+def test_a_late_change_in_a_later_run_corrects_the_feed(spark, tmp_path):
+    # Change messages made up for the test; the times of the second run's lie between or before the first run's.
+    def arrive(rows):
+        values = [(i, json.dumps({"database": "shop", "table": "t", "type": kind, "ts": 1709222400 + ts, "data": data}), None) for i, kind, ts, data in rows]
+        spark.createDataFrame(values, "change_offset long, value string, recv_ts timestamp").write.mode("append").parquet(f"{tmp_path}/db_changes.parquet")
+
+    def feed(at):
+        rows = capture.snapshot_then_changes(spark, str(tmp_path), at=at, out_dir=f"{tmp_path}/{at[11:13]}").collect()
+        return sorted((r.id, r.change_offset or -1, r.op, r.before and r.before["v"], r.after and r.after["v"]) for r in rows)
+
+    arrive([(0, "insert", 0, {"id": 1, "v": "a"}), (1, "insert", 0, {"id": 2, "v": "x"}), (2, "update", 9000, {"id": 1, "v": "a"}), (3, "insert", 9500, {"id": 3, "v": "n"})])
+    assert feed("2024-03-01 01:00:00") == [("1", -1, "r", None, "a"), ("2", -1, "r", None, "x"), ("3", 3, "c", None, "n")]
+    arrive([(4, "update", 8000, {"id": 1, "v": "late"}), (5, "delete", 60, {"id": 2})])
+    want = [("1", -1, "r", None, "a"), ("1", 2, "u", "late", "a"), ("1", 4, "u", "a", "late"), ("3", 3, "c", None, "n")]
+    assert feed("2024-03-01 01:00:00") == want == feed("2024-03-01 01:00:00")
+    assert [r[:3] for r in feed("2024-03-01 02:30:00")] == [("1", -1, "r"), ("1", 2, "u"), ("3", 3, "c")]
+
+
+def test_a_stopped_rewrite_is_completed_before_the_next_write(spark, tmp_path):
+    from marketlake.sources import sinks
+    path = str(tmp_path / "stats")
+    rows = spark.createDataFrame([("2024-03-01 00:00:00", "a", 1), ("2024-03-01 00:00:00", "a", 2), ("2024-03-02 00:00:00", "b", 1)], "stt string, k string, ts long")
+    sinks.append_stats(rows, path)
+    # As if a stop had come after the old partition went and before the new one stood.
+    rows.filter("ts = 2").selectExpr("*", "to_date(stt) dt").write.partitionBy("dt").parquet(f"{path}_rewrites/half")
+    spark.createDataFrame([("half", False)], "name string, done boolean").write.parquet(f"{path}_rewrites/notes")
+    rows.filter("ts > 2").selectExpr("*", "date'2024-03-01' dt").write.mode("overwrite").parquet(f"{path}/dt=2024-03-01")
+    sinks.append_stats(rows.filter("k = 'b'"), path)
+    assert sorted((r.k, r.ts) for r in spark.read.parquet(path).collect()) == [("a", 2), ("b", 1), ("b", 1)]
+    sinks.compact_stats(spark, path, ["stt", "k"])
+    assert sorted((r.k, r.ts) for r in spark.read.parquet(path).collect()) == [("a", 2), ("b", 1)]
