@@ -1,8 +1,8 @@
 """Main text of web pages by composite text density.
 
 A page becomes a tree. Menus, adverts, forms and the like go by their element
-or class name, unless they hold the page's article. For every node left, the characters per tag, adjusted for
-links, say how text-heavy it is. The subtree whose children's densities sum to
+or class name, unless they hold the page's article. For every node left, the
+characters per tag, adjusted for links, say how text-heavy it is. The subtree whose children's densities sum to
 the most is the main text; only nodes at least as dense as the sparsest one on
 the way from the densest node up to the body can be chosen.
 """
@@ -22,6 +22,7 @@ from pyspark.sql.types import StringType
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)(?:>|\Z)", re.S)
 _ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 _NOT_SHOWN = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
+_FROM_READERS = re.compile(r"comment|disqus|replies|respond", re.I)
 _SPACE = re.compile(r"\s+")
 
 # Elements whose content is not markup.
@@ -71,6 +72,7 @@ class _Page:
         self.text_from, self.text_to = [0], [0]
         self.chars, self.elements, self.link_chars, self.links = [0], [0], [0], [0]
         self.doubtful: list[int] = []  # surroundings by their name
+        self.from_readers: set[int] = set()  # those of them that hold comments
         self._build(source)
         self._leave_out()
 
@@ -147,6 +149,8 @@ class _Page:
             node = self._open(tag, stack[-1])
             if doubtful:
                 self.doubtful.append(node)
+                if _FROM_READERS.search(found[3] or ""):
+                    self.from_readers.add(node)
                 inside.append(len(stack))
             if doubtful or tag in BLOCKS:
                 self.texts.append((node, None))
@@ -157,20 +161,38 @@ class _Page:
             close()
 
     def _leave_out(self) -> None:
-        """Empty the doubtful elements, but none that holds the longest article or, on a page without one, most of the text."""
+        """Empty the doubtful elements, whatever their size.
+
+        Those around the longest article stay. On a page that names no article
+        and would be left without text, the one with most text of its own and
+        those around it stay.
+        """
         if not self.doubtful:
             return
-        before = [0, *accumulate(self.chars)]
+        before, doubtful = [0, *accumulate(self.chars)], set(self.doubtful)
+        nearest, own = [0] * len(self.tags), [0] * len(self.tags)  # each node's closest doubtful element, and the text that has it as such
+        for n, above in enumerate(self.parents):
+            nearest[n] = n if n in doubtful else nearest[above] if n else 0
+            own[nearest[n]] += self.chars[n]
 
         def size(n: int) -> int:
             return before[self.last[n] + 1] - before[n]
 
-        article = max((n for n, tag in enumerate(self.tags) if tag in ("article", "main")), key=size, default=0)
-        if not size(article):
-            article = 0
+        def from_readers(n: int) -> bool:
+            while n := nearest[n]:
+                if n in self.from_readers:
+                    return True
+                n = self.parents[n]
+            return False
+
+        # Comments may be articles by their tag. One outside all surroundings comes first.
+        articles = [n for n, tag in enumerate(self.tags) if tag in ("article", "main") and size(n) and not (own[0] and from_readers(n))]
+        inner = max((n for n in articles if not nearest[n]), key=size, default=0) or max(articles, key=size, default=0)
+        if not inner and not own[0]:
+            inner = max((n for n in self.doubtful if self.tags[n] == "form" or self.tags[n] not in DROPPED), key=own.__getitem__, default=0)
         gone = -1  # last node left out so far
         for n in self.doubtful:
-            if n <= gone or (n < article <= self.last[n] if article else 2 * size(n) > before[-1]):
+            if n <= gone or n <= inner <= self.last[n]:
                 continue
             gone = self.last[n]
             for column in (self.chars, self.elements, self.link_chars, self.links):

@@ -135,5 +135,6 @@ def read_records(index: DataFrame) -> DataFrame:
                 yield pd.DataFrame([_parsed(data[o - start:o - start + n]) for _, o, n in places[at:until]])
                 at = until
 
-    ordered = index.select("file", "offset", "length").repartition("file", stretch).sortWithinPartitions("file", "offset")
+    size = index.agg(F.sum("length")).first()[0] or 0
+    ordered = index.select("file", "offset", "length").repartition(1 + size // RANGE_BYTES, "file", stretch).sortWithinPartitions("file", "offset")
     return ordered.mapInPandas(read, RECORDS)

@@ -330,3 +330,18 @@ def test_a_wrapper_does_not_empty_the_page(wrapper, tag):
     text, name = prose(1, 80), wrapper.split()[0]
     page = f'<body><nav><a href="/">Menu</a></nav><{wrapper}><{tag}><p>{text}</p></{tag}><div class="ad">Buy this</div></{name}><p hidden>Not shown</p></body>'
     assert extract(page) == text
+
+
+@pytest.mark.parametrize("tag", ["article", "main", "div", None])
+@pytest.mark.parametrize("around", [
+    "<footer>{}</footer>", '<div class="comments"><article>{}</article></div>', '<section id="comments"><div><p>{}</p></div></section>',
+    '<div class="cookie-notice">{}</div>', "<aside><p>{}</p></aside>", "<nav>{}</nav>"])
+def test_longer_surroundings_never_replace_the_article(tag, around):
+    text, other = prose(1, 30), around.format(prose(2, 400))
+    body = f"<{tag}><p>{text}</p></{tag}>" if tag else f"<p>{text}</p>"
+    assert extract(f"<body>{other}{body}</body>") == text
+    assert extract(f"<body>{body}{other}</body>") == text
+
+
+def test_a_page_of_menus_has_no_main_text():
+    assert extract("<body><nav>One <a>two</a></nav><footer>Three</footer></body>") == ""
