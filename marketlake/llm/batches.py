@@ -85,12 +85,15 @@ def totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return distinct, np.bincount(place, weights=counts, minlength=len(distinct)).astype(np.uint64), place
 
 
-def in_batches(rows: DataFrame, within: str, spread: Sequence[Column | str], multiple: int = 1, text: str = "text") -> DataFrame:
+def in_batches(rows: DataFrame, within: str | None, spread: Sequence[Column | str], multiple: int = 1, text: str = "text") -> DataFrame:
     """Add ``batch`` and ``batches`` (a multiple of ``multiple``) to rows, sized by their ``text``.
 
     Each value of ``within``, which has no nulls, gets batches of its own, as many as its bytes need.
     """
     need = F.ceil(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + 64) / (BATCH_BYTES * multiple)) * multiple
-    sizes = staged(rows.groupBy(F.col(within).alias("sized")).agg(need.cast("long").alias("batches")), "batch-sizes")
-    return rows.join(sizes, F.col(within) == F.col("sized")).drop("sized").withColumn(
-        "batch", F.pmod(F.xxhash64(*spread), F.col("batches")))
+    if within is None:
+        sized = rows.withColumn("batches", F.lit(int(rows.agg(need).first()[0] or multiple)).cast("long"))
+    else:
+        sizes = staged(rows.groupBy(F.col(within).alias("sized")).agg(need.cast("long").alias("batches")), "batch-sizes")
+        sized = rows.join(sizes, F.col(within) == F.col("sized")).drop("sized")
+    return sized.withColumn("batch", F.pmod(F.xxhash64(*spread), F.col("batches")))

@@ -145,7 +145,7 @@ def score_texts(documents: DataFrame, learns: str, carry: Sequence[str], text: s
     """
     rows = in_batches(documents.select(
         F.struct(*[F.col(f"`{c}`") for c in carry]).alias("row"), F.coalesce(F.col(learns), F.lit(False)).alias("learns"),
-        F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"), F.lit(0).alias("corpus")), "corpus", ["row", "text"], DELETED)
+        F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text")), None, ["row", "text"], DELETED)
     asked = rows.select("text", "learns", "batch", "batches").groupBy("batch").applyInArrow(_ask, _ASKED)
     answers = staged(asked.groupBy("size", "range").applyInArrow(_answer, _ANSWERED), "token-counts")
     tokens, vocabulary = (x or 0 for x in answers.where("size = 1").agg(F.sum("tokens"), F.sum("vocabulary")).first())

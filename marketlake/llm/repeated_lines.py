@@ -180,7 +180,7 @@ def remove_repeated_lines(documents: DataFrame, text: str = "text", key: str = "
     stays null. Repeated rows are one document and are cut alike. An empty
     table gives an empty result.
     """
-    rows = in_batches(documents.select(whole_row(documents).alias("row"), F.lit(0).alias("corpus")), "corpus", [F.col(f"row.{key}")], text=f"row.{text}")
+    rows = in_batches(documents.select(whole_row(documents).alias("row")), None, [F.col(f"row.{key}")], text=f"row.{text}")
     asked = rows.select(F.struct(F.col(f"row.{key}").alias("key"), F.col(f"row.{text}").alias("text")).alias("row"), "batch", "batches")
     answers = staged(asked.groupBy("batch").applyInArrow(lambda group: _ask(group, "text", "key"), _ASKED)
                      .groupBy("range").applyInArrow(_answer, _ANSWERED), "window-answers")
