@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.functions.timefmt import local_date_of_ms
 from marketlake.operators import keywords, orders, stats
 from marketlake.plans import inputs
 from marketlake.sources import sinks
@@ -96,9 +97,14 @@ def keyword_stats_job(spark: SparkSession, data_dir: str, version_ts: int = 0, o
     return _stats_table(rows, spark, "keyword_stats", ["stt", "keyword", "source"], out_dir)
 
 
+def _on_day(ms: Column, date: int) -> Column:
+    """Whether an instant in epoch ms lies on local day ``date`` (yyyyMMdd)."""
+    return F.date_format(local_date_of_ms(ms), "yyyyMMdd") == str(date)
+
+
 def top_keywords(spark: SparkSession, data_dir: str, date: int = 20240301, k: int = 5) -> DataFrame:
-    """The day's top keywords by source-weighted count."""
-    rows = stats.keyword_stats(keyword_occurrences(spark, data_dir), stats.TEN_SECONDS)
+    """The day's top keywords by source-weighted count; only that day's searches are segmented."""
+    rows = stats.keyword_stats(keyword_occurrences(spark, data_dir, _on_day(F.col("ts"), date)), stats.TEN_SECONDS)
     return stats.top_keywords(rows, date, k)
 
 
@@ -106,10 +112,10 @@ def daily_gmv(spark: SparkSession, data_dir: str, date: int = 20240301, as_of: s
     """Gross merchandise value of one local day, read from product statistics.
 
     Only the order measures feed ``order_amount``, so the statistics are built
-    from the wide order rows alone.
+    from the wide order rows alone, and only from that day's.
     """
     wide = orders.order_wide(*inputs.change_tables(spark, data_dir), as_of)
-    m = stats.product_fact_measures(wide=wide)
+    m = stats.product_fact_measures(wide=wide.filter(_on_day(F.unix_millis("create_time"), date)))
     rows = stats.product_stats(m, stats.TEN_SECONDS).select(
         *stats.window_text(), "sku_id", "order_amount", F.lit(0).cast("long").alias("ts"))
     return stats.gmv(rows, date)
