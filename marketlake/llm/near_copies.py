@@ -8,7 +8,8 @@ form a group. Each member is aligned with one pivot of its group, never with
 all members. Groups in which some member fails are split by a further entry
 and get new pivots, so unlike texts that share a common passage part while
 similar ones meet again. This goes on until no group has unlike members or all
-entries are used, when groups no longer split.
+entries are used, when groups no longer split. Texts that earlier comparisons
+already put into one class are not compared again.
 """
 
 from __future__ import annotations
@@ -190,40 +191,60 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def _near_links(texts: DataFrame) -> DataFrame:
-    """Verified links (a, b) between ``texts`` (``id``, ``sketch``, ``text``)."""
+    """Verified links (a, b) that connect ``texts`` (``id``, ``sketch``, ``text``) into classes.
+
+    ``home`` names a text that is known to be in the same class. Texts with one
+    home need no comparison, so a family that one entry brings together costs
+    one comparison per text, not one per text and entry.
+    """
     # A group is named by the sketch entries that its members share.
     groups = texts.select("id", "sketch", F.posexplode("sketch").alias("entry", "name"))
     # Texts that share entries with many others are the least edited of their family and like most of it: they are the best pivots.
     sizes = groups.groupBy("entry", "name").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    company = groups.select("id", "entry", "name").join(sizes, ["entry", "name"]).groupBy("id").agg(F.sum("n").alias("company"))
-    groups = staged(groups.join(company, "id"), "near-groups")
+    company = staged(
+        groups.select("id", "entry", "name").join(sizes, ["entry", "name"]).groupBy("id").agg(F.sum("n").alias("company")), "near-company")
+    groups = staged(groups.join(company, "id").withColumn("home", F.col("id")), "near-groups")
+    grouped_texts = staged(texts.select("id", "text").join(company, "id", "leftsemi"), "near-texts")  # most texts are in no group
     checked: DataFrame | None = None
-    compared_texts: DataFrame | None = None
-    for level in range(1, ENTRIES + 1):
+
+    def compare(groups: DataFrame, level: int) -> DataFrame:
+        """Align members with the pivot of their group where their homes differ; returns those members."""
+        nonlocal checked
         # Each entry draws pivots of its own, so that a text in a large family meets many different ones.
-        draw = F.struct(-F.col("company"), F.xxhash64("id", "entry", F.lit(level)), "id")
-        pivots = groups.groupBy("entry", "name").agg(F.min(draw)["id"].alias("pivot"), F.count(F.lit(1)).alias("n")).where("n > 1")
+        draw = F.struct(-F.col("company"), F.xxhash64("id", "entry", F.lit(level)), "id", "home")
+        pivots = (groups.groupBy("entry", "name").agg(F.min(draw).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+                  .select("entry", "name", "n", F.col("first.id").alias("pivot"), F.col("first.home").alias("pivot_home")))
         members = staged(
-            groups.join(pivots, ["entry", "name"]).where("id != pivot")
-            .select("entry", "name", "n", "pivot", F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")), "near-members")
+            groups.join(pivots, ["entry", "name"]).where("home != pivot_home")
+            .select("entry", "name", "n", "id", "pivot", "pivot_home", F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")),
+            "near-members")
         pairs = members.select("a", "b").distinct()
-        if compared_texts is None:  # most texts are in no group and need not travel again
-            grouped = members.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-            compared_texts = staged(texts.select("id", "text").join(grouped, "id", "leftsemi"), "near-texts")
         if checked is not None:
             pairs = pairs.join(checked, ["a", "b"], "leftanti")
         compared = staged(
-            pairs.join(compared_texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(compared_texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+            pairs.join(grouped_texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+            .join(grouped_texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
             .select("a", "b", _similarities("text_a", "text_b").alias("similarity")), "near-pairs")
         checked = compared if checked is None else checked.unionByName(compared)
+        return members
+
+    def rehomed(groups: DataFrame, members: DataFrame) -> DataFrame:
+        """Members that are like their pivot move to its home."""
+        moved = members.join(checked.where("similarity > 0"), ["a", "b"]).groupBy("id").agg(F.min("pivot_home").alias("moved"))
+        return groups.join(moved, "id", "left").withColumn("home", F.coalesce("moved", "home")).drop("moved")
+
+    # The first entry alone settles most members of large families.
+    groups = staged(rehomed(groups, compare(groups.where("entry = 0"), 1)), "near-groups")
+    for level in range(1, ENTRIES + 1):
+        members = compare(groups, level)
         # With two members every pair is done; with more, a failed one may still be like another.
         mixed = members.where("n > 2").join(checked.where("similarity = 0"), ["a", "b"]).select("entry", "name", "pivot").distinct()
         if level == ENTRIES or mixed.isEmpty():
             break
-        # A pivot has met its whole group and leaves it.
+        # A pivot is done with its whole group and leaves it.
         further = F.get("sketch", (F.col("entry") + level) % ENTRIES)
-        groups = staged(groups.join(mixed, ["entry", "name"]).where("id != pivot").drop("pivot").withColumn("name", F.xxhash64("name", further)), "near-groups")
+        left = groups.join(mixed, ["entry", "name"]).where("id != pivot").drop("pivot").withColumn("name", F.xxhash64("name", further))
+        groups = staged(rehomed(left, members), "near-groups")
     return checked.where("similarity > 0").select("a", "b")
 
 
@@ -253,7 +274,8 @@ def mark_near_copies(documents: DataFrame, text: str = "text", key: str = "doc_i
     five-word shingles whole; a class is what links connect. Returns one row
     per input row: ``key``, ``class_id`` (the key of the row that stays),
     ``links`` (verified links of its text to other texts; every text but the
-    pivots is compared with pivots only) and ``kept`` (true for one row of
+    pivots is compared with pivots only, and not with those already known to
+    be in its class) and ``kept`` (true for one row of
     each class). Equal texts share a class; texts without words are alike only
     if equal. Null text counts as empty. Repeated rows are copies of each other.
     """
