@@ -101,7 +101,7 @@ def extend_table(df: DataFrame, path: str, offset: str, partition: str | None =
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def publish_table(df: DataFrame, path: str, partition: str | None = None) -> DataFrame:
+def publish_table(df: DataFrame, path: str, partition: str | list[str] | None = None) -> DataFrame:
     """Write ``df`` as a Parquet table (replacing it) and return the table read back."""
     writer = df.write.mode("overwrite")
     if partition:

@@ -34,6 +34,12 @@ def read_topic(spark: SparkSession, topic: str, bootstrap: str | None = None, fo
     return reader.text(f"{folder.rstrip('/')}/{topic}").select("value")
 
 
+def read_records(spark: SparkSession, topic: str, schema: str, bootstrap: str | None = None, folder: str | None = None) -> DataFrame:
+    """Rows that ``write_topic`` wrote to a topic, with the columns of ``schema``."""
+    messages = read_topic(spark, topic, bootstrap, folder)
+    return messages.select(F.inline(F.array(F.from_json("value", schema))))
+
+
 def write_topic(df: DataFrame, topic: str, bootstrap: str | None = None, folder: str | None = None, offset: str | None = None) -> None:
     """Write every row as one JSON message to a topic (Kafka) or a topic folder (files); see ``write_messages``."""
     kept = [offset] if offset else []
