@@ -12,6 +12,7 @@ def spark():
         .appName("marketlake-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.marketlake.stream.batchBytes", "1")  # one file per micro-batch: small tests get several
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
     )
