@@ -66,8 +66,13 @@ def _unaligned(high: np.ndarray, further: np.ndarray, bits: int) -> tuple[np.nda
     return high >> np.uint64(64 - bits), right >> np.uint64(spare) if spare >= 0 else right << np.uint64(-spare) | further
 
 
-def merged(high: np.ndarray, further: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Phrases in filter order with the counts of equal ones added up."""
+def merged(high: np.ndarray, further: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Phrases in filter order with the counts of equal ones added up; without ``counts`` each one counts once."""
+    if counts is None and not further.any():  # the phrases of a batch: sorted alone, in half the memory
+        high = np.sort(high)
+        first = np.flatnonzero(np.r_[True, high[1:] != high[:-1]][:len(high)])
+        return high[first], np.zeros(len(first), dtype=np.uint64), np.diff(first, append=len(high)).astype(np.uint64)
+    counts = np.ones(len(high), dtype=np.uint64) if counts is None else counts
     order = np.lexsort((further, high)) if further.any() else np.argsort(high, kind="stable")
     high, further = high[order], further[order]
     first = np.flatnonzero(np.r_[True, (high[1:] != high[:-1]) | (further[1:] != further[:-1])][:len(high)])
@@ -78,14 +83,16 @@ def to_filter(high: np.ndarray, further: np.ndarray, counts: np.ndarray) -> dict
     """Sorted phrases as a filter: phrases per slot, remainders in full, counters."""
     quotient = max(1, len(high).bit_length())
     slots = np.bincount((high >> np.uint64(64 - quotient)).astype(np.int64), minlength=1 << quotient)
-    return {"slots": packed(slots), "remainders": packed(high << np.uint64(quotient) >> np.uint64(quotient)), "further": packed(further), "counts": packed(counts)}
+    return {"slots": packed(slots), "remainders": packed(high << np.uint64(quotient) >> np.uint64(quotient)),
+            "further": packed(further) if further.any() else b"", "counts": packed(counts)}
 
 
 def from_filter(slots: bytes, remainders: bytes, further: bytes, counts: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted phrases of a filter."""
     filled = unpacked(slots)
     quotient = len(filled).bit_length() - 1
-    return np.repeat(np.arange(len(filled), dtype=np.uint64), filled.astype(np.int64)) << np.uint64(64 - quotient) | unpacked(remainders), unpacked(further), unpacked(counts)
+    high = np.repeat(np.arange(len(filled), dtype=np.uint64), filled.astype(np.int64)) << np.uint64(64 - quotient) | unpacked(remainders)
+    return high, unpacked(further) if further else np.zeros_like(high), unpacked(counts)
 
 
 def _ask(group: pa.Table) -> pa.Table:
@@ -128,19 +135,26 @@ def _answer(least: int, group: pa.Table) -> pa.Table:
         "entries": pa.array([entries] + [[]] * (n - 1), pa.list_(_ENTRY))})
 
 
-def _count_phrases(bits: int, texts: pa.Table, answers: pa.Table) -> pa.Table:
-    """The batch's phrases of numbered words as filters, one per range."""
-    data, _ = joined(texts["text"].to_pylist())
-    numbers, starts, _ = byte_words(data.lower(), _KINDS)
+def _numbered_phrases(bits: int, texts: pa.Table, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the others of every pair and triple of numbered words that stand together in a piece."""
+    data = joined(texts["text"].to_pylist())[0].lower()
+    numbers, starts, _ = byte_words(data, _KINDS)
     found = answers.sort_by("range")["ids"].to_pylist()
     ids = np.concatenate([unpacked(i) for i in found])[np.unique(numbers, return_inverse=True)[1]] if found else numbers
     piece = np.searchsorted(np.flatnonzero(_KINDS[np.frombuffer(data, dtype=np.uint8)] == BREAK), starts)
     near = (piece[1:] == piece[:-1]) & (ids[1:] > 0) & (ids[:-1] > 0)  # both words of a pair are in one piece and frequent
+    del data, numbers, starts, piece
     pairs, triples = np.flatnonzero(near), np.flatnonzero(near[1:] & near[:-1])
-    left = ids[np.r_[pairs, triples]]
-    right = np.r_[ids[pairs + 1], ids[triples + 1]] << np.uint64(bits)
+    right = np.r_[ids[pairs + 1], ids[triples + 1]]
+    right <<= np.uint64(bits)
     right[len(pairs):] |= ids[triples + 2]
-    high, further, counts = merged(*_aligned(*permuted(left, right, bits), bits), np.ones(len(left), dtype=np.uint64))
+    return ids[np.r_[pairs, triples]], right
+
+
+def _count_phrases(bits: int, texts: pa.Table, answers: pa.Table) -> pa.Table:
+    """The batch's phrases of numbered words as filters, one per range."""
+    # Passed on without names, so that each step's arrays are freed before the next one's are made.
+    high, further, counts = merged(*_aligned(*permuted(*_numbered_phrases(bits, texts, answers), bits), bits))
     lang, parts = texts["lang"][0].as_py(), texts["batches"][0].as_py()
     rows = [{"lang": lang, "range": part, **to_filter(high[a:b], further[a:b], counts[a:b])} for part, a, b in ranges(high, parts)]
     return pa.Table.from_pylist(rows, pa.schema([("lang", pa.string()), ("range", pa.int64()), ("slots", pa.binary()),

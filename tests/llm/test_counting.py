@@ -182,3 +182,14 @@ def test_a_tall_tree_needs_several_climbs(spark):
     got = got.withColumn("again", folded(F.col("leaf"), F.col("path"))).agg(F.count("*"), F.min("again"), F.max("again"), F.max("root"), F.max(F.size("path"))).first()
     assert tuple(got) == (n, *[plain_tree([sha(f"{len(str(i))}:{i}") for i in range(n)])[0]] * 3, LEVELS + 1)
     assert build_manifest(rows.limit(0), leaf_digest(F.col("id")), "id", "source", [F.col("id")]).count() == 0
+
+
+def test_filters_carry_further_bits_only_where_there_are_some():
+    high = np.array([7 << 60, 3, 3, 1 << 50], dtype=np.uint64)
+    for further in (np.zeros(4, dtype=np.uint64), np.array([1, 0, 2, 0], dtype=np.uint64)):
+        want = collocations.merged(high, further, np.ones(4, dtype=np.uint64))
+        got = collocations.merged(high, further)
+        assert [a.tolist() for a in got] == [a.tolist() for a in want]
+        filled = collocations.to_filter(*got)
+        assert bool(filled["further"]) == bool(further.any())
+        assert [a.tolist() for a in collocations.from_filter(**filled)] == [a.tolist() for a in want]
