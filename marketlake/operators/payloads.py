payload_fields: list fields once per message layout

Symptom: payload_fields spent most of its CPU in Python and in exploding one row per field of every message.
Evidence: On 894,379 messages (0.05 GB) the task seconds per GB were 1034, of which 773 Python CPU and 316 JVM CPU; the stage with the Python function took 52 s of task time, 21 s now.
Fix: Each batch counts messages of equal layout (field names and types) together and lists the fields once per layout, so Spark gets a few counted rows per batch instead of every field of every message.
Effect: at 1 GB of input CPU 1315 -> 564 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 71 -> 31 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6527 -> 2408 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.67 -> 2.67 GB, longest task 158 -> 74 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1275 -> 576 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 71 -> 34 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
 
 from marketlake.functions.jsontext import is_json_object
 
@@ -36,13 +36,41 @@ def message_fields(text: str) -> dict:
             "fields": [{"field": f, "json_type": t} for f, t in fields]}
 
 
-_FIELD = StructType().add("field", StringType()).add("json_type", StringType())
+def _layout(message: dict) -> tuple:
+    """Names and types of the fields of a message and of all objects in it: equal only where ``message_fields`` are."""
+    layout, ahead = [], [message]
+    while ahead:
+        parent = ahead.pop()
+        layout += tuple(parent), tuple(map(type, parent.values()))
+        ahead += [value for value in parent.values() if isinstance(value, dict)]
+    return tuple(layout)
+
+
+_KEYS, _FIGURES = ["feed", "source_table", "field", "json_type"], ["messages", "first_offset", "last_offset"]
+_COUNTED = pa.schema([*[(name, pa.string()) for name in _KEYS], *[(name, pa.int64()) for name in _FIGURES]])
 
 
-@F.pandas_udf(StructType().add("source_table", StringType()).add("fields", ArrayType(_FIELD)))
-def _message_fields(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-    for texts in batches:
-        yield pd.DataFrame([message_fields(t) for t in texts], columns=["source_table", "fields"])
+def count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch of messages, how many hold each field with each type, and the first and last offset of those.
+
+    Most messages of a topic share a few layouts, so the fields are listed
+    once per layout and not for every message. A row without a field counts
+    the messages themselves.
+    """
+    for batch in batches:
+        alike = defaultdict(list)
+        for feed, offset, has_table, text in zip(*[column.to_pylist() for column in batch.columns]):
+            message = json.loads(text)
+            table = message.get("table") if has_table else None
+            alike[feed, table if isinstance(table, str) else None, _layout(message)].append((offset, text))
+        rows = []
+        for (feed, table, _), messages in alike.items():
+            read = message_fields(messages[0][1])
+            offsets = [offset for offset, _ in messages if offset is not None]
+            counted = {"feed": feed, "source_table": read["source_table"] if table is not None else None, "messages": len(messages),
+                       "first_offset": min(offsets, default=None), "last_offset": max(offsets, default=None)}
+            rows += [counted | field for field in [{"field": None, "json_type": None}, *read["fields"]]]
+        yield pa.RecordBatch.from_pylist(rows, schema=_COUNTED)
 
 
 def payload_fields(messages: DataFrame) -> DataFrame:
@@ -53,13 +81,10 @@ def payload_fields(messages: DataFrame) -> DataFrame:
     is not one JSON object is left out. Objects are entered, arrays are not.
     ``all_messages`` counts the messages of the same feed and source table.
     """
-    read = messages.filter(is_json_object(F.col("value"))).select("feed", "offset", "has_table", _message_fields("value").alias("m"))
-    # An entry without a field stands for the message itself.
-    itself = F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit(None).cast("string").alias("json_type")))
-    entries = read.select("feed", "offset", F.when(F.col("has_table"), F.col("m.source_table")).alias("source_table"),
-                          F.inline(F.concat(itself, "m.fields")))
-    counts = entries.groupBy("feed", "source_table", "field", "json_type").agg(
-        F.count(F.lit(1)).alias("messages"), F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"))
+    read = messages.filter(is_json_object(F.col("value"))).select("feed", "offset", "has_table", "value")
+    columns = ", ".join([*[f"{name} string" for name in _KEYS], *[f"{name} long" for name in _FIGURES]])
+    counts = read.mapInArrow(count_fields, columns).groupBy(*_KEYS).agg(
+        F.sum("messages").alias("messages"), F.min("first_offset").alias("first_offset"), F.max("last_offset").alias("last_offset"))
     total = F.max(F.when(F.col("field").isNull(), F.col("messages"))).over(Window.partitionBy("feed", "source_table"))
     return counts.withColumn("all_messages", total).filter("field is not null").select(
-        "feed", "source_table", "field", "json_type", "messages", "all_messages", "first_offset", "last_offset")
+        *_KEYS, "messages", "all_messages", "first_offset", "last_offset")
